@@ -77,7 +77,7 @@ def unknown_currency(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_account(spark: SparkSession, folder: str) -> DataFrame:
     f = read_feed(spark, folder)
-    return rules.unknown_account(f.headers, dimensions.load_accounts(f.accounts, f.entities))
+    return rules.unknown_account(f.headers, dimensions.load_accounts(f.accounts, dimensions.load_entities(f.entities)))
 
 
 def headers_without_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,15 +11,17 @@ partial-aggregated ``min`` per number.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.normalize import key_form
-from ledgerflow.operators import integrity, rules
+from ledgerflow.operators import integrity
+from ledgerflow.operators.facts import TYPED_HEADER, flagged_rules
 from ledgerflow.operators.typing import type_headers, type_lines
 from ledgerflow.operators.verdicts import RuleFlags, failed_rule_per_delivery
-from ledgerflow.schemas import DEFAULT_AS_OF
+from ledgerflow.schemas import DEFAULT_AS_OF, MONEY_SUM
 from ledgerflow.sources.tables import Feed
 
 DLV, STMT = "delivery_id", "statement_no"
@@ -31,24 +33,19 @@ def candidates(raw_headers: DataFrame) -> DataFrame:
     return raw_headers.select(DLV, key_form(STMT).alias(STMT)).distinct()
 
 
-def rule_reasons(rule_flags: RuleFlags) -> DataFrame:
-    """``(delivery_id, statement_no, reason)`` for every rule that rejects a statement."""
-    flags = rule_flags.union(STATEMENT_REJECTIONS)
-    return flags.select(DLV, STMT, F.col("rule_id").alias("reason")).distinct()
-
-
 @dataclass(frozen=True)
 class Store:
     """The typed store: loaded statement headers and their lines."""
 
     statements: DataFrame
     lines: DataFrame
+    # Control totals per statement, when the loader already knows them.
+    totals: DataFrame | None = None
 
 
-def _first_per_number(keys: DataFrame, deliveries: DataFrame, already_loaded: DataFrame | None) -> DataFrame:
-    """The earliest of ``keys`` per number, unless the number is loaded already."""
-    ordered = integrity.with_arrival(keys, deliveries)
-    first = ordered.groupBy(STMT).agg(F.min("arrival").alias("arrival"))
+def _first_per_number(keys: DataFrame, already_loaded: DataFrame | None) -> DataFrame:
+    """The earliest ``arrival`` of ``keys`` per number, unless the number is loaded already."""
+    first = keys.groupBy(STMT).agg(F.min("arrival").alias("first"))
     if already_loaded is not None:
         first = first.join(already_loaded.select(STMT).distinct(), STMT, "left_anti")
     return first
@@ -56,7 +53,11 @@ def _first_per_number(keys: DataFrame, deliveries: DataFrame, already_loaded: Da
 
 @dataclass
 class Acceptance:
-    """Per-statement acceptance (quarantine mode) over one feed."""
+    """Per-statement acceptance (quarantine mode) over one feed.
+
+    ``already_loaded`` holds ``statement_no`` of an existing store: those
+    numbers count as loaded by an earlier delivery.
+    """
 
     feed: Feed
     as_of: str = DEFAULT_AS_OF
@@ -65,50 +66,52 @@ class Acceptance:
     def __post_init__(self):
         self.flags = RuleFlags(self.feed, self.as_of)
 
-    def decisions(self) -> DataFrame:
-        """One row per candidate: ``reasons`` (sorted) and ``loaded``."""
-        cand = candidates(self.feed.headers)
-        reasons = rule_reasons(self.flags).join(cand, [DLV, STMT], "left_semi")
-        clean = cand.join(reasons.select(DLV, STMT), [DLV, STMT], "left_anti")
-        first = _first_per_number(clean, self.feed.deliveries, self.already_loaded)
-        ordered = integrity.with_arrival(cand, self.feed.deliveries)
-        # Later than the earliest clean candidate of its number (or loaded before).
-        late = ordered.join(first.withColumnRenamed("arrival", "first"), STMT, "left")
-        late = late.select(
-            DLV, STMT,
-            (F.col("arrival") == F.col("first")).alias("is_first"),
-            (F.col("arrival") > F.col("first")).alias("after_first"),
-        )
+    @cached_property
+    def _decisions(self) -> DataFrame:
+        facts = self.flags.facts.where(F.col("header_rows") > 0)
+        cand = integrity.with_arrival(
+            facts.select(DLV, STMT, flagged_rules(facts, STATEMENT_REJECTIONS).alias("_rules"),
+                         "header_rows", "line_rows", "header", "debit_total", "credit_total"),
+            self.feed.deliveries)
+        first = _first_per_number(cand.where(F.size("_rules") == 0), self.already_loaded)
+        out = cand.join(first, STMT, "left")
+        after = F.coalesce(F.col("arrival") > F.col("first"), F.lit(False))
         if self.already_loaded is not None:
             prior = self.already_loaded.select(STMT).distinct().withColumn("_prior", F.lit(True))
-            late = late.join(prior, STMT, "left").withColumn(
-                "after_first", F.coalesce("after_first", F.lit(False)) | F.coalesce("_prior", F.lit(False))).drop("_prior")
-        per = reasons.groupBy(DLV, STMT).agg(F.collect_set("reason").alias("_rules"))
-        out = late.join(per, [DLV, STMT], "left")
-        rules_ = F.coalesce("_rules", F.array().cast("array<string>"))
-        all_reasons = F.when(F.col("after_first"), F.array_union(rules_, F.array(F.lit("loaded")))).otherwise(rules_)
+            out = out.join(prior, STMT, "left")
+            after = after | F.coalesce("_prior", F.lit(False))
+        reasons = F.when(after, F.array_union("_rules", F.array(F.lit("loaded")))).otherwise(F.col("_rules"))
         return out.select(
-            DLV, STMT, F.array_sort(all_reasons).alias("reasons"),
-            F.coalesce(F.col("is_first"), F.lit(False)).alias("loaded"),
+            DLV, STMT, F.array_sort(reasons).alias("reasons"),
+            F.coalesce(F.col("arrival") == F.col("first"), F.lit(False)).alias("loaded"),
+            F.col("header_rows").cast("bigint").alias("header_rows"),
+            F.col("line_rows").cast("bigint").alias("line_rows"),
+            "header", "debit_total", "credit_total",
         )
 
+    def decisions(self) -> DataFrame:
+        """One row per candidate: sorted ``reasons``, ``loaded``, raw row counts."""
+        return self._decisions
+
     def loaded_keys(self) -> DataFrame:
-        cand = candidates(self.feed.headers)
-        reasons = rule_reasons(self.flags).select(DLV, STMT)
-        clean = cand.join(reasons, [DLV, STMT], "left_anti")
-        first = _first_per_number(clean, self.feed.deliveries, self.already_loaded)
-        ordered = integrity.with_arrival(clean, self.feed.deliveries)
-        return ordered.join(first, [STMT, "arrival"], "left_semi").select(DLV, STMT)
+        return self._decisions.where("loaded").select(DLV, STMT)
 
     def store(self) -> Store:
-        return store_of(self.feed, self.loaded_keys())
+        """The accepted statements: typed headers from the facts, typed lines, totals."""
+        loaded = self._decisions.where("loaded")
+        statements = loaded.select(STMT, DLV, *[F.col(f"header.{c}").alias(c) for c in TYPED_HEADER])
+        zero = F.lit(0).cast(MONEY_SUM)
+        totals = loaded.select(STMT, F.col("line_rows").alias("line_count"),
+                               F.coalesce("debit_total", zero).cast(MONEY_SUM).alias("debit_total"),
+                               F.coalesce("credit_total", zero).cast(MONEY_SUM).alias("credit_total"))
+        lines = type_lines(self.feed.lines).join(loaded.select(DLV, STMT), [DLV, STMT], "left_semi")
+        return Store(statements, lines, totals)
 
 
 def store_of(feed: Feed, loaded: DataFrame) -> Store:
     """Typed headers and lines of the loaded ``(delivery_id, statement_no)`` pairs."""
     statements = type_headers(feed.headers).join(loaded, [DLV, STMT], "left_semi").select(
-        STMT, DLV, "account_no", "currency", "created_date", "period_from", "period_to",
-        "opening_balance", "closing_balance")
+        STMT, DLV, *TYPED_HEADER)
     lines = type_lines(feed.lines).join(loaded, [DLV, STMT], "left_semi")
     return Store(statements, lines)
 
@@ -123,10 +126,10 @@ def blocking_loads(feed: Feed, as_of: str = DEFAULT_AS_OF, already_loaded: DataF
     """
     rf = RuleFlags(feed, as_of, extra_feed_problems)
     verdicts = failed_rule_per_delivery(rf)
-    cand = candidates(feed.headers).join(verdicts, DLV, "left_anti")
-    first = _first_per_number(cand, feed.deliveries, already_loaded)
-    ordered = integrity.with_arrival(cand, feed.deliveries)
-    loaded = ordered.join(first, [STMT, "arrival"], "left_semi").select(DLV, STMT)
+    cand = rf.facts.where(F.col("header_rows") > 0).select(DLV, STMT).join(verdicts, DLV, "left_anti")
+    cand = integrity.with_arrival(cand, feed.deliveries)
+    first = _first_per_number(cand, already_loaded)
+    loaded = cand.join(first, STMT).where(F.col("arrival") == F.col("first")).select(DLV, STMT)
     return verdicts, loaded
 
 
@@ -137,13 +140,8 @@ def load_statements(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 def quarantined_statements(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rejected candidates with every reason and their raw row counts."""
-    dec = Acceptance(feed, as_of).decisions().where(~F.col("loaded"))
-    hdr_rows = feed.headers.select(DLV, key_form(STMT).alias(STMT)).groupBy(DLV, STMT).agg(
-        F.count("*").alias("header_rows"))
-    line_rows = rules.line_statements(feed.lines).withColumnRenamed("lines", "line_rows")
-    return (dec.join(hdr_rows, [DLV, STMT], "left").join(line_rows, [DLV, STMT], "left")
-            .select(DLV, STMT, "reasons", F.coalesce("header_rows", F.lit(0)).alias("header_rows"),
-                    F.coalesce("line_rows", F.lit(0)).alias("line_rows")))
+    return (Acceptance(feed, as_of).decisions().where(~F.col("loaded"))
+            .select(DLV, STMT, "reasons", "header_rows", "line_rows"))
 
 
 def quarantine_summary(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -152,13 +150,10 @@ def quarantine_summary(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     dec = acc.decisions()
     per_stmt = dec.groupBy(DLV).agg(
         F.count(F.when(F.col("loaded"), 1)).alias("statements_loaded"),
-        F.count(F.when(~F.col("loaded"), 1)).alias("statements_rejected"))
-    line_counts = rules.line_statements(feed.lines)
-    loaded_lines = (line_counts.join(dec.where("loaded").select(DLV, STMT), [DLV, STMT], "left_semi")
-                    .groupBy(DLV).agg(F.sum("lines").alias("lines_loaded")))
-    orphans = rules.orphan_lines(feed.headers, feed.lines).groupBy(DLV).agg(F.sum("lines").alias("orphan_lines"))
-    out = (feed.deliveries.select(DLV).join(per_stmt, DLV, "left").join(loaded_lines, DLV, "left")
-           .join(orphans, DLV, "left"))
+        F.count(F.when(~F.col("loaded"), 1)).alias("statements_rejected"),
+        F.sum(F.when(F.col("loaded"), F.col("line_rows"))).alias("lines_loaded"))
+    orphans = (acc.flags.facts.where("V9").groupBy(DLV)
+               .agg(F.sum("line_rows").alias("orphan_lines")))
+    out = feed.deliveries.select(DLV).join(per_stmt, DLV, "left").join(orphans, DLV, "left")
     cols = ["statements_loaded", "statements_rejected", "lines_loaded", "orphan_lines"]
     return out.select(DLV, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
-

@@ -28,17 +28,22 @@ class Reporting:
         self.tns_uri = tns_uri
         self.etd_uri = etd_uri
 
+    @cached_property
+    def acceptance(self) -> Acceptance:
+        return Acceptance(self.feed, self.as_of)
+
     @cached_property
     def store(self) -> Store:
-        return self._store or Acceptance(self.feed, self.as_of).store()
+        return self._store or self.acceptance.store()
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return load_accounts(self.feed.accounts, self.feed.entities)
+        return self.acceptance.flags.accounts if self._store is None else load_accounts(
+            self.feed.accounts, self.entities)
 
     @cached_property
     def entities(self) -> DataFrame:
-        return load_entities(self.feed.entities)
+        return self.acceptance.flags.entities if self._store is None else load_entities(self.feed.entities)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -46,6 +51,8 @@ class Reporting:
 
     @cached_property
     def totals(self) -> DataFrame:
+        if self.store.totals is not None:
+            return self.store.totals
         return reports.control_totals(self.store.statements, self.store.lines)
 
     @cached_property

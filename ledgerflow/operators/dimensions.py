@@ -15,18 +15,22 @@ from ledgerflow.functions.normalize import key_form
 from ledgerflow.schemas import ENTITY_COLUMNS
 
 
-def _unambiguous(rows: DataFrame, key: str) -> DataFrame:
-    """Distinct rows whose key has exactly one distinct row."""
-    distinct = rows.distinct()
-    single = distinct.groupBy(key).agg(F.count("*").alias("_variants")).where("_variants = 1").select(key)
-    return distinct.join(single, key, "left_semi")
+def _unambiguous(rows: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """One row per key whose rows are all equal (exact repeats allowed).
+
+    A single aggregation: the smallest and the largest row of a key are equal
+    exactly when the key has one distinct row.
+    """
+    row = F.struct(*[F.col(c) for c in values])
+    return (rows.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+            .where(F.col("_lo").eqNullSafe(F.col("_hi")))
+            .select(key, *[F.col(f"_lo.{c}").alias(c) for c in values]))
 
 
 def load_entities(entities: DataFrame) -> DataFrame:
     """Entities with one distinct row per ``entity_id`` and no NULL field."""
-    rows = entities.select(*ENTITY_COLUMNS)
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ENTITY_COLUMNS])
-    return _unambiguous(rows, "entity_id").where(complete)
+    return _unambiguous(entities, "entity_id", ENTITY_COLUMNS[1:]).where(complete)
 
 
 def load_currencies(currencies: DataFrame) -> DataFrame:
@@ -35,11 +39,15 @@ def load_currencies(currencies: DataFrame) -> DataFrame:
     return currencies.select(code.alias("code")).where(F.col("code").isNotNull() & (F.col("code") != "")).distinct()
 
 
-def load_accounts(accounts: DataFrame, entities: DataFrame) -> DataFrame:
-    """Accounts (key form) owned by exactly one entity that ``load_entities`` keeps."""
+def load_accounts(accounts: DataFrame, loaded_entities: DataFrame) -> DataFrame:
+    """Accounts (key form) owned by exactly one entity of ``loaded_entities``.
+
+    ``loaded_entities`` is the output of ``load_entities``.
+    """
     rows = accounts.select(key_form("account_no").alias("account_no"), "entity_id")
-    known = load_entities(entities).select("entity_id")
-    return _unambiguous(rows, "account_no").join(known, "entity_id", "left_semi").select("account_no", "entity_id")
+    return (_unambiguous(rows, "account_no", ["entity_id"])
+            .join(loaded_entities.select("entity_id"), "entity_id", "left_semi")
+            .select("account_no", "entity_id"))
 
 
 def entity_rejections(entities: DataFrame) -> DataFrame:

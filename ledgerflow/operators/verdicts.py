@@ -9,13 +9,16 @@ window over a delivery (one delivery may hold a large share of the rows).
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.normalize import key_form
 from ledgerflow.operators import checks, integrity, rules
-from ledgerflow.operators.dimensions import load_accounts, load_currencies
+from ledgerflow.operators.dimensions import load_accounts, load_currencies, load_entities
+from ledgerflow.operators.facts import FACT_RULES, flagged_rules, statement_facts
+from ledgerflow.session import materialize
 from ledgerflow.schemas import BATCH_RULES, BLOCKING_ORDER, DEFAULT_AS_OF, HEADER_RULES
 from ledgerflow.sources.tables import Feed
 
@@ -36,7 +39,8 @@ class RuleFlags:
         # Rows a file reader could not split into the declared fields count as S3.
         self.extra_feed_problems = extra_feed_problems
         self.currencies = load_currencies(feed.currencies)
-        self.accounts = load_accounts(feed.accounts, feed.entities)
+        self.entities = load_entities(feed.entities)
+        self.accounts = load_accounts(feed.accounts, self.entities)
 
     def rule_output(self, rule_id: str) -> DataFrame:
         """The full output of one rule query (its own columns)."""
@@ -58,22 +62,27 @@ class RuleFlags:
             "L1": lambda: integrity.line_key_conflicts(l),
         }[rule_id]()
 
-    def flags(self, rule_id: str) -> DataFrame:
-        out = self.rule_output(rule_id)
-        if rule_id == "V1":
-            return _flags(out, "V1", None)
-        flagged = _flags(out, rule_id, to_key=(rule_id == "S3"))
-        if rule_id == "S3" and self.extra_feed_problems is not None:
-            flagged = flagged.unionByName(_flags(self.extra_feed_problems, "S3", to_key=True))
-        return flagged
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Per statement key, one verdict per rule (see ``operators.facts``)."""
+        f = self.feed
+        return materialize(statement_facts(f.headers, f.lines, self.currencies, self.accounts, self.as_of))
 
     def union(self, rule_ids: Iterable[str]) -> DataFrame:
-        parts = [self.flags(r) for r in rule_ids]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        """``(delivery_id, rule_id, statement_no)`` for every flag of ``rule_ids``."""
+        rule_ids = list(rule_ids)
+        per_key = [r for r in rule_ids if r in FACT_RULES]
+        out = (self.facts.select(DLV, STMT, F.explode(flagged_rules(self.facts, per_key)).alias("rule_id"))
+               .select(DLV, "rule_id", STMT))
+        if "V1" in rule_ids:
+            out = out.unionByName(_flags(rules.empty_batch(self.feed.deliveries, self.feed.headers), "V1", None))
+        if "S3" in rule_ids and self.extra_feed_problems is not None:
+            out = out.unionByName(_flags(self.extra_feed_problems, "S3", to_key=True))
         return out
 
+    def flags(self, rule_id: str) -> DataFrame:
+        return self.union([rule_id])
+
 
 def first_failing(flags: DataFrame, order: list[str]) -> DataFrame:
     """Per delivery, the distinct flags of the first rule in ``order`` that has any."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE re-plans joins by their runtime size
 # (a side is broadcast only when its measured size is under the threshold) and
@@ -54,3 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint goes to the shared folder of ``spark.checkpoint.dir`` (see
+    ``checkpoint_root``), so later stages read the saved result instead of
+    recomputing the plan, and a lost executor does not send them back to the
+    raw inputs.  Meant for small intermediate results that several parts of
+    a plan use, such as one row per statement.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

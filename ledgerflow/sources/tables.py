@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Feed field -> table name.
 TABLES = {
     "headers": "stmt_headers",
     "lines": "stmt_lines",
@@ -17,26 +18,34 @@ TABLES = {
 }
 
 
-@dataclass(frozen=True)
 class Feed:
     """All inputs of one validation and load run, as DataFrames.
 
     ``headers`` and ``lines`` are raw text rows tagged with ``delivery_id``;
     ``entities``, ``accounts`` and ``currencies`` are the raw dimension feeds;
-    ``deliveries`` says when each drop arrived; ``requests`` are report requests.
+    ``deliveries`` says when each drop arrived; ``requests`` are report
+    requests.  Tables not given are read on first use through ``loader``.
     """
 
-    headers: DataFrame
-    lines: DataFrame
-    entities: DataFrame
-    accounts: DataFrame
-    currencies: DataFrame
-    deliveries: DataFrame
-    requests: DataFrame | None = None
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(TABLES)
+        if unknown:
+            raise TypeError(f"unknown feed tables: {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._loader is None:
+                raise AttributeError(f"feed has no {name} table")
+            self._frames[name] = self._loader(TABLES[name])
+        return self._frames[name]
 
     def with_raw(self, headers: DataFrame, lines: DataFrame) -> "Feed":
         """The same dimensions with other raw header and line rows."""
-        return replace(self, headers=headers, lines=lines)
+        return Feed(self._loader, **{**self._frames, "headers": headers, "lines": lines})
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,5 +53,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str) -> Feed:
-    """Read every feed table of a folder holding ``<table>.parquet`` files."""
-    return Feed(**{field: read_table(spark, folder, table) for field, table in TABLES.items()})
+    """The feed tables of a folder holding ``<table>.parquet`` files, read on use."""
+    return Feed(lambda table: read_table(spark, folder, table))
