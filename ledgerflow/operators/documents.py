@@ -30,7 +30,8 @@ CHUNK_LINES = 4096
 
 
 def _xml(struct_col, row_tag: str):
-    return F.to_xml(struct_col, {**XML_OPTIONS, "rowTag": row_tag})
+    """One element rendered by ``to_xml``, without the line break it appends."""
+    return F.regexp_replace(F.to_xml(struct_col, {**XML_OPTIONS, "rowTag": row_tag}), r"\n\z", "")
 
 
 def _t(name: str):

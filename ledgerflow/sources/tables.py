@@ -47,6 +47,10 @@ class Feed:
         """The same dimensions with other raw header and line rows."""
         return Feed(self._loader, **{**self._frames, "headers": headers, "lines": lines})
 
+    def with_tables(self, **frames: DataFrame) -> "Feed":
+        """The same feed with some tables replaced."""
+        return Feed(self._loader, **{**self._frames, **frames})
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
