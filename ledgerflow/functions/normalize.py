@@ -36,6 +36,9 @@ def parse_amount(c: ColumnOrName) -> Column:
     left is the decimal point.  The result must be ``-?digits(.digits)?``;
     it is rounded to four decimals, halves away from zero.  Anything else
     (exponents, symbols, a trailing sign, two decimal points, overflow) is NULL.
+
+    The shape check extracts the whole text or nothing, so the value is
+    cast without a conditional and every step runs once per value.
     """
     s = F.replace(_col(c), F.lit(" "), F.lit(""))
     s = (
@@ -43,8 +46,8 @@ def parse_amount(c: ColumnOrName) -> Column:
         .when(s.like("%.%,%"), F.replace(s, F.lit("."), F.lit("")))
         .otherwise(s)
     )
-    s = F.replace(s, F.lit(","), F.lit("."))
-    return F.when(s.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), s.try_cast(MONEY))
+    number = F.regexp_extract(F.translate(s, ",", "."), r"^(-?[0-9]+(\.[0-9]+)?)\z", 1)
+    return number.try_cast(MONEY)
 
 
 def parse_date(c: ColumnOrName) -> Column:
@@ -55,18 +58,19 @@ def parse_date(c: ColumnOrName) -> Column:
     ``yyyy.MM.dd`` or ``d.M.yyyy`` (one or two digit day and month).  A day
     that does not exist on the calendar, or year 0, gives NULL; so does any
     other shape.  Nothing is trimmed.
+
+    Each accepted shape is rewritten to ISO ``yyyy-M-d`` text by regular
+    expressions (eight digits first become ``yyyy.MM.dd``), the ISO text is
+    extracted whole or not at all, and cast with Spark's own day parser.
     """
     raw = _col(c)
-    dotted = F.translate(raw, "-/_ ", "....")
-    parsed = (
-        F.when(raw.rlike(r"^[1-3][0-9]{7}\z"), F.try_to_date(raw, "yyyyMMdd"))
-        .when(dotted.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_date(dotted, "yyyy.MM.dd"))
-        .when(dotted.rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"), F.try_to_date(dotted, "d.M.yyyy"))
-    )
-    return F.when(F.year(parsed) >= 1, parsed)
+    dotted = F.translate(F.regexp_replace(raw, r"^([1-3][0-9]{3})([0-9]{2})([0-9]{2})\z", "$1.$2.$3"),
+                         "-/_ ", "....")
+    iso = F.regexp_replace(F.regexp_replace(dotted, r"^([0-9]{4})\.([0-9]{2})\.([0-9]{2})\z", "$1-$2-$3"),
+                           r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z", "$3-$2-$1")
+    return F.regexp_extract(iso, r"^((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\z", 1).try_cast("date")
 
 
 def parse_line_no(c: ColumnOrName) -> Column:
     """Parse a line number: surrounding blanks removed, ``-?digits`` within int range."""
-    s = F.trim(_col(c))
-    return F.when(s.rlike(r"^-?[0-9]+\z"), s.try_cast("int"))
+    return F.regexp_extract(F.trim(_col(c)), r"^(-?[0-9]+)\z", 1).try_cast("int")

@@ -62,9 +62,10 @@ class Acceptance:
     feed: Feed
     as_of: str = DEFAULT_AS_OF
     already_loaded: DataFrame | None = None
+    rule_flags: RuleFlags | None = None
 
     def __post_init__(self):
-        self.flags = RuleFlags(self.feed, self.as_of)
+        self.flags = self.rule_flags or RuleFlags(self.feed, self.as_of)
 
     @cached_property
     def _decisions(self) -> DataFrame:
@@ -145,9 +146,9 @@ def quarantined_statements(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
             .select(DLV, STMT, "reasons", "header_rows", "line_rows"))
 
 
-def quarantine_summary(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def quarantine_summary(feed: Feed, as_of: str = DEFAULT_AS_OF, rule_flags: RuleFlags | None = None) -> DataFrame:
     """Per delivery: statements loaded and rejected, lines loaded, orphan lines."""
-    acc = Acceptance(feed, as_of)
+    acc = Acceptance(feed, as_of, rule_flags=rule_flags)
     dec = acc.decisions()
     per_stmt = dec.groupBy(DLV).agg(
         F.count(F.when(F.col("loaded"), 1)).alias("statements_loaded"),

@@ -72,9 +72,5 @@ class Reporting:
         return sections.control_block_section(self.enriched, self.totals)
 
     def documents(self) -> DataFrame:
-        e = self.enriched
-        heads = documents.document_heads(
-            sections.filing_header_section(e, self.generated_at), sections.entity_identity_section(e),
-            sections.entity_address_section(e), sections.account_section(e), sections.balances_section(e),
-            self.tns_uri, self.etd_uri)
+        heads = documents.document_heads(self.enriched, self.generated_at, self.tns_uri, self.etd_uri)
         return documents.render_documents(heads, self.line_items(), self.control_block())

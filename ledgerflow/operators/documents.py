@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.format import xml_text
+from ledgerflow.operators import sections
 from ledgerflow.schemas import DEFAULT_GENERATED_AT, ETD_URI, TNS_URI
 
 STMT = "statement_no"
@@ -38,39 +39,44 @@ def _t(name: str):
     return xml_text(F.col(name))
 
 
-def document_heads(header: DataFrame, identity: DataFrame, address: DataFrame, account: DataFrame,
-                   balances: DataFrame, tns_uri: str = TNS_URI, etd_uri: str = ETD_URI) -> DataFrame:
-    """``(statement_no, head)``: the opening of each document up to ``Salda``."""
-    df = header.join(identity, STMT).join(address, STMT).join(account, STMT).join(balances, STMT)
+def document_heads(enriched: DataFrame, generated_at: str = DEFAULT_GENERATED_AT, tns_uri: str = TNS_URI,
+                   etd_uri: str = ETD_URI) -> DataFrame:
+    """``(statement_no, head)``: the opening of each document up to ``Salda``.
+
+    One projection over the enriched statements (one row each), with the
+    values of the filing header, entity, account and balance sections.
+    """
+    h = sections.filing_header_columns(generated_at)
+    i = sections.entity_identity_columns()
+    a = sections.entity_address_columns()
+    b = sections.balances_columns()
     naglowek = F.struct(
-        F.struct(F.col("schema_version").alias("_wersjaSchemy"), F.col("system_code").alias("_kodSystemowy"),
-                 F.col("form_code").alias("_VALUE")).alias("tns:KodFormularza"),
-        F.col("form_variant").alias("tns:WariantFormularza"),
-        F.col("filing_purpose").alias("tns:CelZlozenia"),
-        F.col("generated_at").alias("tns:DataWytworzeniaJPK"),
-        F.col("date_from").alias("tns:DataOd"),
-        F.col("date_to").alias("tns:DataDo"),
-        _t("currency").alias("tns:DomyslnyKodWaluty"),
-        _t("tax_office").alias("tns:KodUrzedu"),
+        F.struct(h["schema_version"].alias("_wersjaSchemy"), h["system_code"].alias("_kodSystemowy"),
+                 h["form_code"].alias("_VALUE")).alias("tns:KodFormularza"),
+        h["form_variant"].alias("tns:WariantFormularza"),
+        h["filing_purpose"].alias("tns:CelZlozenia"),
+        h["generated_at"].alias("tns:DataWytworzeniaJPK"),
+        h["date_from"].alias("tns:DataOd"),
+        h["date_to"].alias("tns:DataDo"),
+        xml_text(h["currency"]).alias("tns:DomyslnyKodWaluty"),
+        xml_text(h["tax_office"]).alias("tns:KodUrzedu"),
     ).alias("tns:Naglowek")
+    address_tags = ["KodKraju", "Wojewodztwo", "Powiat", "Gmina", "Ulica", "NrDomu", "NrLokalu", "Miejscowosc",
+                    "KodPocztowy", "Poczta"]
     podmiot = F.struct(
-        F.struct(_t("tax_id").alias("etd:NIP"), _t("full_name").alias("etd:PelnaNazwa"),
-                 _t("registry_id").alias("etd:REGON")).alias("tns:IdentyfikatorPodmiotu"),
-        F.struct(
-            _t("country_code").alias("etd:KodKraju"), _t("province").alias("etd:Wojewodztwo"),
-            _t("county").alias("etd:Powiat"), _t("municipality").alias("etd:Gmina"),
-            _t("street").alias("etd:Ulica"), _t("building_no").alias("etd:NrDomu"),
-            _t("unit_no").alias("etd:NrLokalu"), _t("city").alias("etd:Miejscowosc"),
-            _t("postal_code").alias("etd:KodPocztowy"), _t("post_office").alias("etd:Poczta"),
-        ).alias("tns:AdresPodmiotu"),
+        F.struct(xml_text(i["tax_id"]).alias("etd:NIP"), xml_text(i["full_name"]).alias("etd:PelnaNazwa"),
+                 xml_text(i["registry_id"]).alias("etd:REGON")).alias("tns:IdentyfikatorPodmiotu"),
+        F.struct(*[xml_text(col).alias(f"etd:{tag}") for tag, col in zip(address_tags, a.values())]
+                 ).alias("tns:AdresPodmiotu"),
     ).alias("tns:Podmiot1")
-    rachunek = F.struct(_t("account_no").alias("tns:NumerRachunku")).alias("tns:NumerRachunku")
-    salda = F.struct(F.col("opening_balance").alias("tns:SaldoPoczatkowe"),
-                     F.col("closing_balance").alias("tns:SaldoKoncowe")).alias("tns:Salda")
+    rachunek = F.struct(xml_text(sections.account_columns()["account_no"]).alias("tns:NumerRachunku")
+                        ).alias("tns:NumerRachunku")
+    salda = F.struct(b["opening_balance"].alias("tns:SaldoPoczatkowe"),
+                     b["closing_balance"].alias("tns:SaldoKoncowe")).alias("tns:Salda")
     root = F.struct(F.lit(tns_uri).alias("_xmlns:tns"), F.lit(etd_uri).alias("_xmlns:etd"),
                     naglowek, podmiot, rachunek, salda)
     head = F.regexp_replace(_xml(root, "tns:JPK"), r"</tns:JPK>\s*$", "")
-    return df.select(STMT, head.alias("head"))
+    return enriched.select(STMT, head.alias("head"))
 
 
 def line_fragments(items: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def concat_lines(fragments: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
 
 def render_documents(heads: DataFrame, items: DataFrame, control: DataFrame,
                      chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """R10: ``(statement_no, xml)``, one well-formed document per statement."""
+    """``(statement_no, xml)``, one well-formed document per statement."""
     body = concat_lines(line_fragments(items), chunk_lines)
     return (heads.join(body, STMT, "left").join(control_fragments(control), STMT)
             .select(STMT, F.concat("head", F.coalesce("body", F.lit("")), "tail").alias("xml")))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.normalize import key_form, parse_amount, parse_date, parse_line_no
-from ledgerflow.operators.rules import lines_outside_period
+from ledgerflow.operators.rules import days_outside_period
 from ledgerflow.schemas import DEFAULT_AS_OF, HEADER_WIDTHS, LINE_WIDTHS
 
 DLV, STMT = "delivery_id", "statement_no"
@@ -49,19 +49,23 @@ def header_rows(raw_headers: DataFrame, currencies: DataFrame, accounts: DataFra
                 as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Row-level header verdicts and the typed header of each row."""
     day = F.lit(str(as_of)).cast("date")
-    created, p_from, p_to = parse_date("created_date"), parse_date("period_from"), parse_date("period_to")
-    opening, closing = parse_amount("opening_balance"), parse_amount("closing_balance")
-    rows = raw_headers.select(
+    parsed = raw_headers.select(
         DLV, key_form(STMT).alias(STMT),
         _any([F.length(c) > w for c, w in HEADER_WIDTHS.items()]).alias("h_s3"),
-        _any([_empty(key_form(c)) for c in ("statement_no", "account_no", "currency")]
-             + [created.isNull(), p_from.isNull(), p_to.isNull(), opening.isNull(), closing.isNull()]).alias("h_l3"),
+        _any([_empty(key_form(c)) for c in ("statement_no", "account_no", "currency")]).alias("_empty_key"),
+        key_form("account_no").alias("account_no"), key_form("currency").alias("currency"),
+        parse_date("created_date").alias("created_date"), parse_date("period_from").alias("period_from"),
+        parse_date("period_to").alias("period_to"), parse_amount("opening_balance").alias("opening_balance"),
+        parse_amount("closing_balance").alias("closing_balance"),
+    )
+    created, p_from, p_to = F.col("created_date"), F.col("period_from"), F.col("period_to")
+    rows = parsed.select(
+        DLV, STMT, "h_s3",
+        _any([F.col("_empty_key")] + [F.col(c).isNull() for c in TYPED_HEADER[2:]]).alias("h_l3"),
         _any([p_to < p_from]).alias("V3"),
         _any([(p_from > created) & (p_to > created)]).alias("V4"),
         _any([created >= day, p_from >= day, p_to >= day]).alias("V5"),
-        F.struct(key_form("account_no").alias("account_no"), key_form("currency").alias("currency"),
-                 created.alias("created_date"), p_from.alias("period_from"), p_to.alias("period_to"),
-                 opening.alias("opening_balance"), closing.alias("closing_balance")).alias("header"),
+        F.struct(*TYPED_HEADER).alias("header"),
     )
     known_cur = currencies.select(F.col("code").alias("_cur"), F.lit(False).alias("V6"))
     known_acc = accounts.select(F.col("account_no").alias("_acc"), F.lit(False).alias("V7"))
@@ -71,20 +75,36 @@ def header_rows(raw_headers: DataFrame, currencies: DataFrame, accounts: DataFra
                     F.coalesce("V6", F.lit(True)).alias("V6"), F.coalesce("V7", F.lit(True)).alias("V7"), "header"))
 
 
-def line_numbers(raw_lines: DataFrame) -> DataFrame:
-    """Per ``(delivery, statement, line number)``: rows, failures, debit and credit sums."""
-    amount = parse_amount("amount")
-    rows = raw_lines.select(
+def line_keys(raw_lines: DataFrame) -> DataFrame:
+    """Per ``(delivery, statement, line number, day)``: rows, failures, debit and credit sums.
+
+    Each line is parsed once here; both the per-number verdicts and the
+    per-day period check are derived from this one aggregation.
+    """
+    parsed = raw_lines.select(
         DLV, key_form(STMT).alias(STMT), parse_line_no("line_no").alias("_ln"),
+        parse_date("op_date").alias("_day"), parse_amount("amount").alias("_amount"),
+        parse_amount("balance_after").alias("_balance"),
         _any([F.length(c) > w for c, w in LINE_WIDTHS.items()]).alias("_s3"),
-        _any([_empty(key_form("statement_no")), parse_line_no("line_no").isNull(), parse_date("op_date").isNull(),
-              amount.isNull(), parse_amount("balance_after").isNull(),
-              F.col("description").isNull()]).alias("_l3"),
+        F.col("description").isNull().alias("_no_description"),
+    )
+    amount = F.col("_amount")
+    rows = parsed.select(
+        DLV, STMT, "_ln", "_day", "_s3",
+        _any([_empty(F.col(STMT)), F.col("_ln").isNull(), F.col("_day").isNull(), amount.isNull(),
+              F.col("_balance").isNull(), F.col("_no_description")]).alias("_l3"),
         F.when(amount < 0, amount).alias("_debit"),
         F.when(amount > 0, amount).alias("_credit"),
     )
-    per_number = rows.groupBy(DLV, STMT, "_ln").agg(
-        F.count(F.lit(1)).alias("l_rows"), F.max("_s3").alias("l_s3"), F.max("_l3").alias("l_l3"),
+    return rows.groupBy(DLV, STMT, "_ln", "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_s3").alias("_s3"), F.max("_l3").alias("_l3"),
+        F.sum("_debit").alias("_debit"), F.sum("_credit").alias("_credit"))
+
+
+def line_numbers(keys: DataFrame) -> DataFrame:
+    """Per ``(delivery, statement, line number)``: rows (repeats flag L1), failures, sums."""
+    per_number = keys.groupBy(DLV, STMT, "_ln").agg(
+        F.sum("_n").alias("l_rows"), F.max("_s3").alias("l_s3"), F.max("_l3").alias("l_l3"),
         F.sum("_debit").alias("debit_total"), F.sum("_credit").alias("credit_total"))
     return per_number.select(DLV, STMT, "l_rows", "l_s3", "l_l3",
                              (F.col("_ln").isNotNull() & (F.col("l_rows") >= 2)).alias("L1"),
@@ -95,8 +115,10 @@ def statement_facts(raw_headers: DataFrame, raw_lines: DataFrame, currencies: Da
                     accounts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per statement key seen on headers or lines, one boolean per rule."""
     h = header_rows(raw_headers, currencies, accounts, as_of)
-    l = line_numbers(raw_lines)
-    v10 = lines_outside_period(raw_headers, raw_lines).select(DLV, STMT, F.lit(True).alias("V10"))
+    keys = line_keys(raw_lines)
+    l = line_numbers(keys)
+    days = keys.where(F.col("_day").isNotNull()).select(DLV, STMT, F.col("_day").alias("op_date")).distinct()
+    v10 = days_outside_period(days, raw_headers).select(DLV, STMT, F.lit(True).alias("V10"))
     rows = h.unionByName(l, allowMissingColumns=True).unionByName(v10, allowMissingColumns=True)
     agg = rows.groupBy(DLV, STMT).agg(
         F.sum("h_rows").alias("h_rows"), F.sum("l_rows").alias("l_rows"),

@@ -119,19 +119,16 @@ def orphan_lines(raw_headers: DataFrame, raw_lines: DataFrame) -> DataFrame:
             .select(DLV, F.lit("V9").alias("rule_id"), STMT, "lines"))
 
 
-def lines_outside_period(raw_headers: DataFrame, raw_lines: DataFrame,
-                         bounds: str = "exclusive") -> DataFrame:
-    """V10: line days outside the period of every matching header.
+def line_days(raw_lines: DataFrame) -> DataFrame:
+    """Distinct ``(delivery_id, statement_no, op_date)`` of the lines with a readable day."""
+    return (raw_lines.select(DLV, key_form(STMT).alias(STMT), parse_date("op_date").alias("op_date"))
+            .where(F.col("op_date").isNotNull()).distinct())
 
-    ``bounds="exclusive"`` needs ``period_from < op_date < period_to``;
-    ``"inclusive"`` accepts the first and last day too.  Lines are reduced
-    to distinct ``(delivery, statement, day)`` before the range anti join, so
-    the join sees at most one row per day of a statement.
-    """
+
+def days_outside_period(days: DataFrame, raw_headers: DataFrame, bounds: str = "exclusive") -> DataFrame:
+    """The ``(delivery_id, statement_no, op_date)`` of ``days`` outside every matching header period."""
     if bounds not in ("exclusive", "inclusive"):
         raise ValueError("bounds must be 'exclusive' or 'inclusive'")
-    days = (raw_lines.select(DLV, key_form(STMT).alias(STMT), parse_date("op_date").alias("op_date"))
-            .where(F.col("op_date").isNotNull()).distinct())
     periods = (raw_headers.select(DLV, key_form(STMT).alias(STMT),
                                   parse_date("period_from").alias("p_from"),
                                   parse_date("period_to").alias("p_to"))
@@ -142,5 +139,18 @@ def lines_outside_period(raw_headers: DataFrame, raw_lines: DataFrame,
     else:
         inside = (F.col("d.op_date") >= F.col("p.p_from")) & (F.col("d.op_date") <= F.col("p.p_to"))
     cond = (F.col(f"d.{DLV}") == F.col(f"p.{DLV}")) & (F.col(f"d.{STMT}") == F.col(f"p.{STMT}")) & inside
-    return (d.join(p, cond, "left_anti")
-            .select(DLV, F.lit("V10").alias("rule_id"), STMT, "op_date"))
+    return d.join(p, cond, "left_anti").select(DLV, STMT, "op_date")
+
+
+def lines_outside_period(raw_headers: DataFrame, raw_lines: DataFrame,
+                         bounds: str = "exclusive") -> DataFrame:
+    """V10: line days outside the period of every matching header.
+
+    ``bounds="exclusive"`` needs ``period_from < op_date < period_to``;
+    ``"inclusive"`` accepts the first and last day too.  Lines are reduced
+    to distinct ``(delivery, statement, day)`` before the range anti join
+    (key equality with the range as residual condition), so the join sees at
+    most one row per day of a statement.
+    """
+    out = days_outside_period(line_days(raw_lines), raw_headers, bounds)
+    return out.select(DLV, F.lit("V10").alias("rule_id"), STMT, "op_date")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.format import format_amount, format_date, format_instant, format_midnight
@@ -27,46 +27,69 @@ def generated_at_column(generated_at: str | dt.datetime = DEFAULT_GENERATED_AT):
     return F.lit(str(generated_at)).cast("timestamp_ntz")
 
 
+def filing_header_columns(generated_at: str | dt.datetime = DEFAULT_GENERATED_AT) -> dict[str, Column]:
+    """``Naglowek``: form constants, generation time, period, currency, tax office."""
+    return {
+        "form_code": F.lit(FORM_CODE),
+        "schema_version": F.lit(SCHEMA_VERSION),
+        "system_code": F.lit(SYSTEM_CODE),
+        "form_variant": F.lit(FORM_VARIANT),
+        "filing_purpose": F.lit(FILING_PURPOSE),
+        "generated_at": format_instant(generated_at_column(generated_at)),
+        "date_from": format_midnight("period_from"),
+        "date_to": format_midnight("period_to"),
+        "currency": F.col("currency"),
+        "tax_office": F.col("tax_office"),
+    }
+
+
+def entity_identity_columns() -> dict[str, Column]:
+    """``IdentyfikatorPodmiotu``: tax id, full name, registry id, unchanged."""
+    return {"tax_id": F.col("tax_id"), "full_name": F.col("name"), "registry_id": F.col("registry_id")}
+
+
+def entity_address_columns() -> dict[str, Column]:
+    """``AdresPodmiotu``: country code always PL, the rest of the address unchanged."""
+    return {"country_code": F.lit(COUNTRY_CODE), **{c: F.col(c) for c in ADDRESS_FIELDS}}
+
+
+def account_columns() -> dict[str, Column]:
+    """``NumerRachunku``: the account number in key form."""
+    return {"account_no": F.col("account_no")}
+
+
+def balances_columns() -> dict[str, Column]:
+    """``Salda``: balances as declared by the bank, as report text."""
+    return {"opening_balance": format_amount("opening_balance"),
+            "closing_balance": format_amount("closing_balance")}
+
+
+def _section(enriched: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    return enriched.select(STMT, *[c.alias(n) for n, c in columns.items()])
+
+
 def filing_header_section(enriched: DataFrame, generated_at: str | dt.datetime = DEFAULT_GENERATED_AT) -> DataFrame:
-    """R3, ``Naglowek``: form constants, generation time, period, currency, tax office."""
-    return enriched.select(
-        STMT,
-        F.lit(FORM_CODE).alias("form_code"),
-        F.lit(SCHEMA_VERSION).alias("schema_version"),
-        F.lit(SYSTEM_CODE).alias("system_code"),
-        F.lit(FORM_VARIANT).alias("form_variant"),
-        F.lit(FILING_PURPOSE).alias("filing_purpose"),
-        format_instant(generated_at_column(generated_at)).alias("generated_at"),
-        format_midnight("period_from").alias("date_from"),
-        format_midnight("period_to").alias("date_to"),
-        "currency",
-        "tax_office",
-    )
+    return _section(enriched, filing_header_columns(generated_at))
 
 
 def entity_identity_section(enriched: DataFrame) -> DataFrame:
-    """R4, ``IdentyfikatorPodmiotu``: tax id, full name, registry id, unchanged."""
-    return enriched.select(STMT, "tax_id", F.col("name").alias("full_name"), "registry_id")
+    return _section(enriched, entity_identity_columns())
 
 
 def entity_address_section(enriched: DataFrame) -> DataFrame:
-    """R5, ``AdresPodmiotu``: country code always PL, the rest of the address unchanged."""
-    return enriched.select(STMT, F.lit(COUNTRY_CODE).alias("country_code"), *ADDRESS_FIELDS)
+    return _section(enriched, entity_address_columns())
 
 
 def account_section(enriched: DataFrame) -> DataFrame:
-    """R6, ``NumerRachunku``: the account number in key form."""
-    return enriched.select(STMT, "account_no")
+    return _section(enriched, account_columns())
 
 
 def balances_section(enriched: DataFrame) -> DataFrame:
-    """R7, ``Salda``: balances as declared by the bank, as report text."""
-    return enriched.select(STMT, format_amount("opening_balance").alias("opening_balance"),
-                           format_amount("closing_balance").alias("closing_balance"))
+    return _section(enriched, balances_columns())
 
 
 def line_items_section(reportable: DataFrame, partitions: int | None = None) -> DataFrame:
-    """R8, ``WyciagWiersz``: one item per line, ``position`` by numeric line number."""
+    """``WyciagWiersz``: one item per line, ``position`` by numeric line number."""
     ranked = ordered_prefix(reportable, STMT, "line_no", partitions=partitions)
     return ranked.select(
         STMT, "position", "line_no",
@@ -78,7 +101,7 @@ def line_items_section(reportable: DataFrame, partitions: int | None = None) ->
 
 
 def control_block_section(enriched: DataFrame, totals: DataFrame) -> DataFrame:
-    """R9, ``WyciagCtrl``: line count, debit and credit totals."""
+    """``WyciagCtrl``: line count, debit and credit totals."""
     return enriched.select(STMT).join(totals, STMT, "left").select(
         STMT, F.coalesce("line_count", F.lit(0)).cast("int").alias("line_count"),
         format_amount(F.coalesce("debit_total", F.lit(0))).alias("debit_total"),

@@ -40,10 +40,7 @@ def serve_report_requests(requests: DataFrame, reporting: Reporting) -> tuple[Da
     details = reports.details_view(lines.join(wanted["details"], STMT, "left_semi"))
     e_x = enriched.join(wanted["xml"], STMT, "left_semi")
     x_lines = lines.join(wanted["xml"], STMT, "left_semi")
-    heads = documents.document_heads(
-        sections.filing_header_section(e_x, reporting.generated_at), sections.entity_identity_section(e_x),
-        sections.entity_address_section(e_x), sections.account_section(e_x), sections.balances_section(e_x),
-        reporting.tns_uri, reporting.etd_uri)
+    heads = documents.document_heads(e_x, reporting.generated_at, reporting.tns_uri, reporting.etd_uri)
     xml = documents.render_documents(heads, sections.line_items_section(x_lines),
                                      sections.control_block_section(e_x, totals))
     counts = (headers.groupBy(STMT).agg(F.count(F.lit(1)).alias("rows")).withColumn("output", F.lit("headers"))

@@ -52,8 +52,25 @@ class Feed:
         return Feed(self._loader, **{**self._frames, **frames})
 
 
+# The raw feeds carry the row-level parsing work.
+RAW_FEEDS = {"stmt_headers", "stmt_lines"}
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A feed written as one small file (one row group) is read by one task, so
+    all row-level parsing would run on one core.  Such a scan is spread
+    round-robin over the default parallelism; a scan that already has enough
+    splits (any large feed) is left as it is, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_narrow_scan(df) if name in RAW_FEEDS else df
 
 
 def read_feed(spark: SparkSession, folder: str) -> Feed:
