@@ -20,7 +20,7 @@ STMT = "statement_no"
 
 
 def statements_with_entity(statements: DataFrame, accounts: DataFrame, entities: DataFrame) -> DataFrame:
-    """each store statement with its account's owning entity (inner joins)."""
+    """Each store statement with its account's owning entity (inner joins)."""
     return (statements.join(accounts.select("account_no", "entity_id"), "account_no")
             .join(entities, "entity_id"))
 
@@ -31,7 +31,7 @@ def statements_with_entity_report(statements: DataFrame, accounts: DataFrame, en
 
 
 def reportable_lines(lines: DataFrame, enriched: DataFrame) -> DataFrame:
-    """store lines whose statement reaches an entity; line columns only."""
+    """Store lines whose statement reaches an entity; line columns only."""
     return lines.join(enriched.select(STMT), STMT, "left_semi").select(
         STMT, "line_no", "op_date", "amount", "balance_after", "counterparty", "description")
 
@@ -58,7 +58,7 @@ def control_totals(statements: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def headers_view(enriched: DataFrame, totals: DataFrame) -> DataFrame:
-    """one formatted summary row per statement with its control totals."""
+    """One formatted summary row per statement with its control totals."""
     return enriched.join(totals, STMT, "left").select(
         STMT, "account_no",
         format_amount("opening_balance").alias("opening_balance"),
@@ -74,7 +74,7 @@ def headers_view(enriched: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def details_view(reportable: DataFrame) -> DataFrame:
-    """one formatted row per reportable line."""
+    """One formatted row per reportable line."""
     return reportable.select(
         STMT, "line_no",
         format_date("op_date").alias("op_date"),
