@@ -88,3 +88,34 @@ def dangling_refs(entities: DataFrame, accounts: DataFrame, raw_headers: DataFra
                       .select(F.lit("line_statement").alias("relation"),
                               F.col(STMT).alias("child"), F.col(STMT).alias("parent")))
     return account_entity.unionByName(statement_account).unionByName(line_statement).distinct()
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names); tests compare
+# each query with it.
+
+STATEMENT_KEY_CONFLICTS_SQL = """
+WITH carried AS (
+    SELECT DISTINCT h.delivery_id, upper(rtrim(h.statement_no)) AS statement_no,
+           coalesce(d.arrived_at, TIMESTAMP '9999-12-31 23:59:59') AS arrived_at
+    FROM stmt_headers h LEFT JOIN deliveries d USING (delivery_id)
+    WHERE coalesce(upper(rtrim(h.statement_no)), '') <> ''
+), ranked AS (
+    SELECT *, first_value(delivery_id) OVER (PARTITION BY statement_no ORDER BY arrived_at, delivery_id)
+              AS first_delivery_id
+    FROM carried
+)
+SELECT delivery_id, statement_no, first_delivery_id FROM ranked WHERE delivery_id <> first_delivery_id
+"""
+
+DIMENSION_KEY_CONFLICTS_SQL = """
+SELECT 'entities' AS dimension, entity_id AS key_value, count(*) AS variants
+FROM (SELECT DISTINCT * FROM entities) GROUP BY entity_id HAVING count(*) > 1
+UNION ALL
+SELECT 'bank_accounts', account_no, count(*)
+FROM (SELECT DISTINCT upper(rtrim(account_no)) AS account_no, entity_id FROM bank_accounts)
+GROUP BY account_no HAVING count(*) > 1
+UNION ALL
+SELECT 'currency_list', code, count(*)
+FROM (SELECT DISTINCT upper(trim(code)) AS code, name, symbol FROM currency_list WHERE code IS NOT NULL)
+GROUP BY code HAVING count(*) > 1
+"""

@@ -154,3 +154,38 @@ def lines_outside_period(raw_headers: DataFrame, raw_lines: DataFrame,
     """
     out = days_outside_period(line_days(raw_lines), raw_headers, bounds)
     return out.select(DLV, F.lit("V10").alias("rule_id"), STMT, "op_date")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) for the rules
+# whose result plain SQL states directly; tests compare each rule with it.
+
+EMPTY_BATCH_SQL = """
+SELECT DISTINCT d.delivery_id, 'V1' AS rule_id
+FROM deliveries d
+WHERE NOT EXISTS (SELECT 1 FROM stmt_headers h WHERE h.delivery_id = d.delivery_id)
+"""
+
+DUPLICATE_STATEMENTS_SQL = """
+SELECT delivery_id, 'V2' AS rule_id, upper(rtrim(statement_no)) AS statement_no, count(*) AS rows
+FROM stmt_headers
+GROUP BY delivery_id, upper(rtrim(statement_no))
+HAVING count(*) >= 2
+"""
+
+HEADERS_WITHOUT_LINES_SQL = """
+SELECT DISTINCT h.delivery_id, 'V8' AS rule_id, upper(rtrim(h.statement_no)) AS statement_no,
+       upper(rtrim(h.account_no)) AS account_no
+FROM stmt_headers h
+WHERE NOT EXISTS (SELECT 1 FROM stmt_lines l
+                  WHERE l.delivery_id = h.delivery_id
+                    AND upper(rtrim(l.statement_no)) = upper(rtrim(h.statement_no)))
+"""
+
+ORPHAN_LINES_SQL = """
+SELECT l.delivery_id, 'V9' AS rule_id, upper(rtrim(l.statement_no)) AS statement_no, count(*) AS lines
+FROM stmt_lines l
+WHERE NOT EXISTS (SELECT 1 FROM stmt_headers h
+                  WHERE h.delivery_id = l.delivery_id
+                    AND upper(rtrim(h.statement_no)) = upper(rtrim(l.statement_no)))
+GROUP BY l.delivery_id, upper(rtrim(l.statement_no))
+"""
