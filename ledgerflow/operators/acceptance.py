@@ -146,9 +146,10 @@ def quarantined_statements(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
             .select(DLV, STMT, "reasons", "header_rows", "line_rows"))
 
 
-def quarantine_summary(feed: Feed, as_of: str = DEFAULT_AS_OF, rule_flags: RuleFlags | None = None) -> DataFrame:
+def quarantine_summary(feed: Feed, as_of: str = DEFAULT_AS_OF, rule_flags: RuleFlags | None = None,
+                       acceptance: Acceptance | None = None) -> DataFrame:
     """Per delivery: statements loaded and rejected, lines loaded, orphan lines."""
-    acc = Acceptance(feed, as_of, rule_flags=rule_flags)
+    acc = acceptance or Acceptance(feed, as_of, rule_flags=rule_flags)
     dec = acc.decisions()
     per_stmt = dec.groupBy(DLV).agg(
         F.count(F.when(F.col("loaded"), 1)).alias("statements_loaded"),

@@ -115,9 +115,9 @@ def failed_rule_per_delivery(rule_flags: RuleFlags, order: list[str] = BLOCKING_
 ALL_RULES = ["S3", "L3", "V1", "V2", "V3", "V4", "V5", "V6", "V7", "V8", "V9", "V10", "L1"]
 
 
-def all_violations(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def all_violations(feed: Feed, as_of: str = DEFAULT_AS_OF, rule_flags: RuleFlags | None = None) -> DataFrame:
     """Every flag of every rule, each rule run alone, plus statements sent again (L1)."""
-    rf = RuleFlags(feed, as_of)
+    rf = rule_flags or RuleFlags(feed, as_of)
     resent = _flags(integrity.statement_key_conflicts(feed.headers, feed.deliveries), "L1")
     return rf.union(ALL_RULES).unionByName(resent).distinct()
 

@@ -89,7 +89,7 @@ def load_with_quarantine(spark: SparkSession, feed: Feed, store_root: str, as_of
     """
     store = StatementStore(spark, store_root)
     acc = Acceptance(feed, as_of, already_loaded=store.loaded_elsewhere(feed.deliveries))
-    every = verdicts.all_violations(feed, as_of)
+    every = verdicts.all_violations(feed, as_of, acc.flags)
     store.append_log(logs.error_log(every), logs.error_details(every))
     rejected = acc.decisions().where(~F.col("loaded")).select(DLV, STMT, "reasons")
     raw_h = feed.headers.withColumn("_key", key_form(STMT))
@@ -104,7 +104,7 @@ def load_with_quarantine(spark: SparkSession, feed: Feed, store_root: str, as_of
                        "reasons"))
     store.write_quarantine(q_headers.unionByName(q_lines))
     store.write(acc.store())
-    return acceptance.quarantine_summary(feed, as_of)
+    return acceptance.quarantine_summary(feed, as_of, acceptance=acc)
 
 
 def _write_if_empty(df: DataFrame, path: str) -> DataFrame:
