@@ -212,6 +212,13 @@ def delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements created more than a week before their delivery arrived."""
     f = read_feed(spark, folder)
-    return audits.late_statements(f.headers, f.deliveries)
+    return audits.late_statement_rows(f.headers, f.deliveries)
+
+
+def counterparty_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Debit and credit totals of loaded lines per counterparty, currency and month."""
+    r = Reporting(read_feed(spark, folder))
+    return reports.counterparty_totals(r.reportable, r.enriched)
 

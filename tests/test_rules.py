@@ -117,3 +117,21 @@ def test_first_failing_rule_per_delivery(spark):
     assert vh == [(1, "V2", "D1"), (2, "V6", "G1")]
     vb = keys(validate_batch(f), "delivery_id", "rule_id", "statement_no")
     assert vb == [(1, "V2", "D1"), (2, "V6", "G1"), (3, "V9", "ORPHAN"), (4, "V8", "NL")]
+
+
+def test_late_statements_and_counterparty_totals(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerflow.operators import audits, reports
+    from ledgerflow.operators.context import Reporting
+    deliveries = [(1, dt.datetime(2024, 5, 20, 9), "B", "sftp", "UTF-16LE", "h", "l", None)]
+    f = feed(spark, [header(1, "L1", created="01.05.2024"), header(1, "L2", created="15.05.2024")],
+             [line(1, "L1", counterparty=" ABCD "), line(1, "L1", line_no="2", amount="-5", counterparty="ABCD"),
+              line(1, "L2", counterparty=None)], deliveries=deliveries)
+    late = [(r["statement_no"], r["days_late"]) for r in audits.late_statement_rows(f.headers, f.deliveries).collect()]
+    assert late == [("L1", 19)]
+    r = Reporting(f, as_of="2024-06-01")
+    got = {(x["counterparty"], x["lines"], x["debit_total"], x["credit_total"])
+           for x in reports.counterparty_totals(r.reportable, r.enriched).collect()}
+    assert got == {("ABCD", 2, Decimal("-5.0000"), Decimal("100.0000")), (None, 1, Decimal("0"), Decimal("100.0000"))}
