@@ -22,6 +22,7 @@ def _write(path, columns, rows, encoding="utf-16-le"):
 
 
 def test_header_file_layout(spark, scratch):
+    # a made-up header file: one well-formed row with odd fields, one row a field short
     rows = [("A1", "01.05.2024", "PL1", "PLN", "", "30.04.2024", '"1,00"', " 2.00 "),
             ("A2", "01.05.2024", "PL1", "PLN", "01.04.2024", "30.04.2024", "1.00")]  # one field short
     _write(f"{scratch}/inbox/7/h.txt", HEADER_COLUMNS, rows)
