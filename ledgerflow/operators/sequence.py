@@ -14,6 +14,13 @@ group is spread over consecutive partitions:
    rows, and broadcasting them is bounded by the partition count.
 
 Everything stays in the JVM with exact decimal sums.
+
+Steps 1 and 2 must see the same partition of every row.  The range
+boundaries come from a sample of the input, and the input's row order can
+differ between two executions (the adaptive planner may pick another join
+for an upstream stage), so the partitioned rows are checkpointed once,
+reliably, before both steps read them; a lost executor then re-reads the
+checkpoint instead of re-sampling.
 """
 
 from __future__ import annotations
@@ -21,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import materialize
+
 
 def ordered_prefix(df: DataFrame, group: str, order: str, value: str | None = None,
                    partitions: int | None = None, position: str = "position",
@@ -34,7 +43,7 @@ def ordered_prefix(df: DataFrame, group: str, order: str, value: str | None = No
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id()))
 
     block = Window.partitionBy("_pid", group).orderBy(order)
     local = ranged.withColumn("_lpos", F.row_number().over(block))

@@ -106,3 +106,21 @@ def test_quarantine_load_keeps_every_clean_statement(spark, scratch):
         (1, "Q2", ("V6",)), (2, "Q1", ("loaded",))}
     dec = Acceptance(f).decisions()
     assert dec.count() == 4
+
+
+def test_reports_from_the_written_store_match_the_feed(spark, data_dir, scratch):
+    import os
+
+    from ledgerflow.operators.context import Reporting
+    from ledgerflow.sources.tables import read_feed
+    f = read_feed(spark, os.path.join(data_dir, "sf0.001"))
+    loads.load_statements(spark, f, scratch)
+    from_store = Reporting(f, store=StatementStore(spark, scratch).read())
+    from_feed = Reporting(f)
+    for view in ("headers_view", "details_view"):
+        a = sorted(map(tuple, getattr(from_store, view)().collect()))
+        b = sorted(map(tuple, getattr(from_feed, view)().collect()))
+        assert a == b and a, view
+    docs_a = sorted(map(tuple, from_store.documents().collect()))
+    docs_b = sorted(map(tuple, from_feed.documents().collect()))
+    assert docs_a == docs_b
