@@ -13,6 +13,7 @@ from ledgerflow.operators.acceptance import Acceptance, blocking_loads, store_of
 from ledgerflow.plans import logs
 from ledgerflow.plans.store import StatementStore
 from ledgerflow.schemas import BLOCKING_ORDER, DEFAULT_AS_OF
+from ledgerflow.session import materialize
 from ledgerflow.sources.tables import Feed
 
 DLV, STMT = "delivery_id", "statement_no"
@@ -53,7 +54,7 @@ def import_and_load(spark: SparkSession, feed: Feed, store_root: str, as_of: str
     """
     store = StatementStore(spark, store_root)
     rf = verdicts.RuleFlags(feed, as_of, feed_problems)
-    stopping = verdicts.blocking_verdicts(rf, BLOCKING_ORDER)
+    stopping = materialize(verdicts.blocking_verdicts(rf, BLOCKING_ORDER))
     already = store.loaded_elsewhere(feed.deliveries)
     failed, loaded = blocking_loads(feed, as_of, already, feed_problems, rule_flags=rf)
     store.write(store_of(feed, loaded))
@@ -75,7 +76,7 @@ def log_blocking_failures(spark: SparkSession, feed: Feed, store_root: str,
                           as_of: str = DEFAULT_AS_OF) -> StatementStore:
     """Write the error log and details of the blocking import (no load)."""
     store = StatementStore(spark, store_root)
-    stopping = verdicts.blocking_verdicts(verdicts.RuleFlags(feed, as_of), BLOCKING_ORDER)
+    stopping = materialize(verdicts.blocking_verdicts(verdicts.RuleFlags(feed, as_of), BLOCKING_ORDER))
     store.append_log(logs.error_log(stopping), logs.error_details(stopping))
     return store
 
@@ -89,7 +90,7 @@ def load_with_quarantine(spark: SparkSession, feed: Feed, store_root: str, as_of
     """
     store = StatementStore(spark, store_root)
     acc = Acceptance(feed, as_of, already_loaded=store.loaded_elsewhere(feed.deliveries))
-    every = verdicts.all_violations(feed, as_of, acc.flags)
+    every = materialize(verdicts.all_violations(feed, as_of, acc.flags))
     store.append_log(logs.error_log(every), logs.error_details(every))
     rejected = acc.decisions().where(~F.col("loaded")).select(DLV, STMT, "reasons")
     raw_h = feed.headers.withColumn("_key", key_form(STMT))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE re-plans joins by their runtime size
@@ -66,4 +67,7 @@ def materialize(df: DataFrame) -> DataFrame:
     a plan use, such as one row per statement.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)  # so writing the checkpoint does not recompute the plan
+    saved = held.checkpoint(eager=True)
+    held.unpersist()
+    return saved
