@@ -38,9 +38,10 @@ class RuleFlags:
         self.as_of = as_of
         # Rows a file reader could not split into the declared fields count as S3.
         self.extra_feed_problems = extra_feed_problems
-        self.currencies = load_currencies(feed.currencies)
-        self.entities = load_entities(feed.entities)
-        self.accounts = load_accounts(feed.accounts, self.entities)
+        # The loaded dimensions are small and used by several joins: computed once per run.
+        self.currencies = materialize(load_currencies(feed.currencies))
+        self.entities = materialize(load_entities(feed.entities))
+        self.accounts = materialize(load_accounts(feed.accounts, self.entities))
 
     def rule_output(self, rule_id: str) -> DataFrame:
         """The full output of one rule query (its own columns)."""
