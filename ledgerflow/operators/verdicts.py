@@ -93,8 +93,13 @@ def first_failing(flags: DataFrame, order: list[str]) -> DataFrame:
 
 
 def validate_headers(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """V1 to V7 per delivery; only the first failing rule's statements are reported."""
-    return first_failing(RuleFlags(feed, as_of).union(HEADER_RULES), HEADER_RULES)
+    """V1 to V7 per delivery; only the first failing rule's statements are reported.
+
+    The header rules read no line, so the lines are left out of the plan
+    (an empty relation the optimizer removes).
+    """
+    headers_only = feed.with_raw(feed.headers, feed.lines.limit(0))
+    return first_failing(RuleFlags(headers_only, as_of).union(HEADER_RULES), HEADER_RULES)
 
 
 def validate_batch(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
