@@ -73,4 +73,4 @@ class Reporting:
 
     def documents(self) -> DataFrame:
         heads = documents.document_heads(self.enriched, self.generated_at, self.tns_uri, self.etd_uri)
-        return documents.render_documents(heads, self.line_items(), self.control_block())
+        return documents.render_documents(heads, sections.line_item_rows(self.reportable), self.control_block())

@@ -3,9 +3,11 @@
 A document is assembled from fragments, each rendered by ``to_xml`` where
 its data lives: the head (filing header, entity, account, balances) once per
 statement, one ``WyciagWiersz`` per line, and the control block.  Line
-fragments are concatenated in position order in two steps, first within
-chunks of ``chunk_lines`` consecutive lines and then the chunks, so the
-concatenation work of a statement with very many lines is spread over tasks.
+fragments are concatenated in line-number order in two steps, first within
+chunks of ``chunk_lines`` consecutive line numbers and then the chunks, so
+the concatenation work of a statement with very many lines is spread over
+tasks.  Line numbers are unique within a stored statement, so their order is
+the document order and no rank is needed.
 Only the finished document, which the format defines as one value, is whole
 in one row.
 
@@ -80,7 +82,7 @@ def document_heads(enriched: DataFrame, generated_at: str = DEFAULT_GENERATED_AT
 
 
 def line_fragments(items: DataFrame) -> DataFrame:
-    """``(statement_no, position, fragment)``: one ``WyciagWiersz`` element per line."""
+    """``(statement_no, line_no, fragment)``: one ``WyciagWiersz`` element per line."""
     item = F.struct(
         F.col("line_no").alias("tns:NumerWiersza"),
         F.col("op_date").alias("tns:DataOperacji"),
@@ -89,7 +91,7 @@ def line_fragments(items: DataFrame) -> DataFrame:
         F.col("amount").alias("tns:KwotaOperacji"),
         F.col("balance_after").alias("tns:SaldoOperacji"),
     )
-    return items.select(STMT, "position", _xml(item, "tns:WyciagWiersz").alias("fragment"))
+    return items.select(STMT, "line_no", _xml(item, "tns:WyciagWiersz").alias("fragment"))
 
 
 def control_fragments(control: DataFrame) -> DataFrame:
@@ -100,16 +102,19 @@ def control_fragments(control: DataFrame) -> DataFrame:
 
 
 def concat_lines(fragments: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """``(statement_no, body)``: the line fragments of each statement in position order."""
-    chunked = (fragments.withColumn("_chunk", F.floor((F.col("position") - 1) / chunk_lines))
+    """``(statement_no, body)``: the line fragments of each statement in line-number order."""
+    chunked = (fragments.withColumn("_chunk", F.floor(F.col("line_no") / chunk_lines))
                .groupBy(STMT, "_chunk")
-               .agg(F.expr("listagg(fragment, '') WITHIN GROUP (ORDER BY position)").alias("_part")))
+               .agg(F.expr("listagg(fragment, '') WITHIN GROUP (ORDER BY line_no)").alias("_part")))
     return chunked.groupBy(STMT).agg(F.expr("listagg(_part, '') WITHIN GROUP (ORDER BY _chunk)").alias("body"))
 
 
 def render_documents(heads: DataFrame, items: DataFrame, control: DataFrame,
                      chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """``(statement_no, xml)``, one well-formed document per statement."""
+    """``(statement_no, xml)``, one well-formed document per statement.
+
+    ``items`` holds the formatted line values (``sections.line_item_rows``).
+    """
     body = concat_lines(line_fragments(items), chunk_lines)
     return (heads.join(body, STMT, "left").join(control_fragments(control), STMT)
             .select(STMT, F.concat("head", F.coalesce("body", F.lit("")), "tail").alias("xml")))

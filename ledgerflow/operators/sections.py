@@ -88,11 +88,10 @@ def balances_section(enriched: DataFrame) -> DataFrame:
     return _section(enriched, balances_columns())
 
 
-def line_items_section(reportable: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``WyciagWiersz``: one item per line, ``position`` by numeric line number."""
-    ranked = ordered_prefix(reportable, STMT, "line_no", partitions=partitions)
-    return ranked.select(
-        STMT, "position", "line_no",
+def line_item_rows(reportable: DataFrame) -> DataFrame:
+    """The values of each line's ``WyciagWiersz``, formatted for the document (no rank)."""
+    return reportable.select(
+        STMT, "line_no",
         format_date("op_date").alias("op_date"),
         "counterparty", "description",
         format_amount("amount").alias("amount"),
@@ -100,6 +99,13 @@ def line_items_section(reportable: DataFrame, partitions: int | None = None) ->
     )
 
 
+def line_items_section(reportable: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``WyciagWiersz``: one item per line, ``position`` by numeric line number."""
+    ranked = ordered_prefix(line_item_rows(reportable), STMT, "line_no", partitions=partitions)
+    return ranked.select(STMT, "position", "line_no", "op_date", "counterparty", "description", "amount",
+                         "balance_after")
+
+
 def control_block_section(enriched: DataFrame, totals: DataFrame) -> DataFrame:
     """``WyciagCtrl``: line count, debit and credit totals."""
     return enriched.select(STMT).join(totals, STMT, "left").select(

@@ -41,7 +41,7 @@ def serve_report_requests(requests: DataFrame, reporting: Reporting) -> tuple[Da
     e_x = enriched.join(wanted["xml"], STMT, "left_semi")
     x_lines = lines.join(wanted["xml"], STMT, "left_semi")
     heads = documents.document_heads(e_x, reporting.generated_at, reporting.tns_uri, reporting.etd_uri)
-    xml = documents.render_documents(heads, sections.line_items_section(x_lines),
+    xml = documents.render_documents(heads, sections.line_item_rows(x_lines),
                                      sections.control_block_section(e_x, totals))
     counts = (headers.groupBy(STMT).agg(F.count(F.lit(1)).alias("rows")).withColumn("output", F.lit("headers"))
               .unionByName(details.groupBy(STMT).agg(F.count(F.lit(1)).alias("rows"))
