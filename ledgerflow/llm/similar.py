@@ -174,7 +174,10 @@ def linked(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id
 
     keys = marks.join(alone, "doc_id").select("doc_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    meeting = keys.join(shared, "key").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
+    # a document meets the first holder of each of its keys; all of these link to the lowest one
+    met = keys.join(shared, "key").groupBy("doc_id").agg(F.min("b").alias("b"), F.collect_set("b").alias("others"))
+    meeting = (met.select(F.explode(F.array_union("others", F.array("doc_id"))).alias("a"), "b")
+               .where("a <> b").distinct())
     clusters = components(meeting, "clusters").select(F.col("id").alias("doc_id"), F.col("component_id").alias("cluster"))
 
     sized = clusters.join(first_of.select("doc_id", "n_shingles").distinct(), "doc_id")
