@@ -42,7 +42,7 @@ from ledgerflow.llm.text import as_long, lists, mixed, ngrams, slices, words
 
 RUN = 3
 MISSED = 1e-12
-CHUNK_SHINGLES = 1_000_000
+CHUNK_SHINGLES = 300_000
 
 
 def signature_length(percent: int) -> int:
