@@ -6,8 +6,8 @@ document, so a passage is found wherever it begins inside a line.
 
 1. Every two neighbouring lines have a common hash, which is rare unless a
    passage repeats.  Each document is paired with the first document that
-   holds such a hash, so a passage in a million documents makes a million
-   pairs and not their square.
+   holds such a hash, if they share enough words for a block this way.  So a
+   passage in a million documents makes a million pairs and not their square.
 2. The two documents are aligned with patience diff: lines that occur once in
    both are anchors, in their longest common order, and grow over equal lines.
 3. Aligned common blocks of at least ``min_words`` words are deleted from the
@@ -75,16 +75,22 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _seeds(cut: DataFrame) -> DataFrame:
-    """``(seed, doc_id)``: the hash of every two neighbouring lines, once a document."""
+    """``(seed, doc_id, words)``: hash and words of every two neighbouring lines, once a document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(ngrams(row.values.to_numpy().view(np.uint64), 2)) for row in batch.column(1)]
+            found, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+            for lines, size in zip(batch.column(1), batch.column(2), strict=True):
+                own, first = np.unique(ngrams(lines.values.to_numpy().view(np.uint64), 2), return_index=True)
+                size = size.values.to_numpy()
+                found.append(own)
+                sizes.append((size[:-1] + size[1:])[first])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(as_long(np.concatenate([*found, np.zeros(0, np.uint64)]))),
-                 pa.array(np.repeat(batch.column(0).to_numpy(), [len(f) for f in found]))], names=["seed", "doc_id"])
+                [pa.array(as_long(np.concatenate(found))),
+                 pa.array(np.repeat(batch.column(0).to_numpy(), [len(f) for f in found[1:]])),
+                 pa.array(np.concatenate(sizes))], names=["seed", "doc_id", "words"])
 
-    return cut.where("doc_id is not null and size(lines) > 1").select("doc_id", "lines").mapInArrow(
-        run, "seed long, doc_id long")
+    return cut.where("doc_id is not null and size(lines) > 1").select("doc_id", "lines", "sizes").mapInArrow(
+        run, "seed long, doc_id long, words int")
 
 
 def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -140,8 +146,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, key: str = "doc_id",
     cut = written(cut_lines(docs, key, text), "lines")
     seeds = _seeds(cut)
     firsts = seeds.groupBy("seed").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last"))
-    pairs = seeds.join(firsts.where("earlier < last"), "seed").where("earlier < doc_id").select(
-        "doc_id", "earlier").distinct()
+    pairs = (seeds.join(firsts.where("earlier < last"), "seed").where("earlier < doc_id")
+             .groupBy("doc_id", "earlier").agg(F.sum("words").alias("words"))
+             .where(F.col("words") >= min_words).select("doc_id", "earlier"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
