@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.session import new_work_dir
@@ -23,6 +23,22 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+ID_SLOTS = 1 << 20
+
+
+def split_by_ids(df: DataFrame, key: Column, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose key may be among ``ids`` (one column), and rows whose key surely is not.
+
+    Ids fall into at most a million slots by their hash, so the set of used
+    slots can be broadcast however many ids there are.  A join that concerns
+    few rows then shuffles only the first part.
+    """
+    slot = lambda column: F.pmod(F.xxhash64(column.cast("long")), F.lit(ID_SLOTS))
+    used = F.broadcast(ids.select(slot(F.col(ids.columns[0])).alias("_used_slot")).distinct())
+    same = slot(key) == F.col("_used_slot")
+    return df.join(used, same, "left_semi"), df.join(used, same, "left_anti")
+
+
 def components(links: DataFrame, purpose: str = "components") -> DataFrame:
     """``(id, component_id)`` of every id in ``links(a, b)``: the smallest id that links reach.
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerflow.llm.frames import written
+from ledgerflow.llm.frames import split_by_ids, written
 from ledgerflow.llm.text import as_long, lists, mixed, ngrams, powers_of_base, slices, words
 
 NEAR = 3  # a cut's hash is the smallest of so many words on both sides
@@ -149,6 +149,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, key: str = "doc_id",
     pairs = (seeds.join(firsts.where("earlier < last"), "seed").where("earlier < doc_id")
              .groupBy("doc_id", "earlier").agg(F.sum("words").alias("words"))
              .where(F.col("words") >= min_words).select("doc_id", "earlier"))
+    pairs = written(pairs, "pairs")
+    cut, _ = split_by_ids(cut, F.col("doc_id"), pairs.select("doc_id").union(pairs.select("earlier")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +183,10 @@ def without_repeats(docs: DataFrame, min_words: int = 25, key: str = "doc_id", t
     names = docs.columns
     at = names.index(text)
     plain = docs.toDF(*(f"c{i}" for i in range(len(names))))  # names that can't clash
-    joined = plain.join(ranges, plain[f"c{names.index(key)}"].cast("long") == ranges["doc_id"], "left").drop("doc_id")
+    own = plain[f"c{names.index(key)}"].cast("long")
+    ranges = written(ranges, "ranges")
+    some, others = split_by_ids(plain, own, ranges.select("doc_id"))
+    joined = some.join(ranges, own == ranges["doc_id"], "left").drop("doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +202,7 @@ def without_repeats(docs: DataFrame, min_words: int = 25, key: str = "doc_id", t
                                              names=[*names, "cut_bytes"])
 
     schema = StructType([*docs.schema.fields, StructField("cut_bytes", LongType())])
-    return joined.mapInArrow(run, schema)
+    return joined.mapInArrow(run, schema).union(others.withColumn("cut_bytes", F.lit(0).cast("long")))
 
 
 def _without(text: str | None, starts: list[int], ends: list[int]) -> tuple[str | None, int]:
