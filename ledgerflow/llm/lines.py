@@ -145,8 +145,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, key: str = "doc_id",
     """``(doc_id, starts, ends)``: byte ranges of each document that an earlier one holds too."""
     cut = written(cut_lines(docs, key, text), "lines")
     seeds = _seeds(cut)
-    firsts = seeds.groupBy("seed").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last"))
-    pairs = (seeds.join(firsts.where("earlier < last"), "seed").where("earlier < doc_id")
+    firsts = seeds.groupBy("seed").agg(F.min("doc_id").alias("earlier"))
+    pairs = (seeds.join(firsts, "seed").where("earlier < doc_id")
              .groupBy("doc_id", "earlier").agg(F.sum("words").alias("words"))
              .where(F.col("words") >= min_words).select("doc_id", "earlier"))
     pairs = written(pairs, "pairs")
@@ -166,7 +166,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, key: str = "doc_id",
                                               pa.array(out[2], pa.int32())], names=["doc_id", "start", "end"])
 
     earlier = cut.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("other"))
-    ranges = (pairs.join(cut, "doc_id").join(earlier, "earlier")
+    ranges = (pairs.join(earlier, "earlier").join(cut, "doc_id")
               .select("doc_id", "lines", "sizes", "ends", "other")
               .mapInArrow(run, "doc_id long, start int, end int").distinct())
     return (ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
