@@ -11,7 +11,7 @@ pairs don't count.  A pair that no other document holds backs off to
 3. Pair counts grow with the corpus.  All documents' pairs are dealt out by a
    hash of the pair; each part of the table counts its pairs, joins the counts
    to the documents' pairs and gives a partial sum for each document.
-4. The partial sums are added up by document.
+4. The partial sums return to their block of documents and are added up there.
 
 Pairs travel as blocks of columns rather than row by row.  The number of parts
 grows with the corpus, so a part stays within a task's memory.
@@ -36,7 +36,7 @@ from ledgerflow.llm.text import mixed
 BACKOFF = 0.4
 PART_TOKENS = 8_000_000
 BLOCK_TOKENS = 2_000_000
-BLOCK = "part int, pairs array<int>, times array<int>, docs array<long>, runs array<int>"
+BLOCK = "block long, part int, pairs array<int>, times array<int>, docs array<long>, runs array<int>"
 
 
 def _tokens(docs: DataFrame, model: bytes, key: str, text: str) -> DataFrame:
@@ -87,11 +87,12 @@ def _pair_blocks(tokens: DataFrame, size: int, kind: type, parts: int) -> DataFr
         pair_ends = np.append(new_part, len(pair)).astype(np.int32)
         run_ends = np.append(np.searchsorted(new_run, new_part), len(new_run)).astype(np.int32)
         return pa.RecordBatch.from_arrays(
-            [pa.array(part[new_part]), pa.ListArray.from_arrays(pair_ends, pa.array(pair.astype(np.uint32).view(np.int32))),
+            [pa.array(np.full(len(new_part), doc_ids[0])), pa.array(part[new_part]),
+             pa.ListArray.from_arrays(pair_ends, pa.array(pair.astype(np.uint32).view(np.int32))),
              pa.ListArray.from_arrays(pair_ends, pa.array(times.astype(np.int32))),
              pa.ListArray.from_arrays(run_ends, pa.array(doc_ids[doc[new_run]])),
              pa.ListArray.from_arrays(run_ends, pa.array(np.diff(np.append(new_run, len(pair))).astype(np.int32)))],
-            names=["part", "pairs", "times", "docs", "runs"])
+            names=["block", "part", "pairs", "times", "docs", "runs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,34 +108,55 @@ def _pair_blocks(tokens: DataFrame, size: int, kind: type, parts: int) -> DataFr
     return tokens.where("n_tokens > 1 and doc_id is not null").mapInArrow(run, BLOCK)
 
 
+def _same(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[list[pa.RecordBatch]]:
+    """Neighbouring rows with the same value in a column, each row as a batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1)
+            if held and held[-1].column(column)[0] != row.column(column)[0]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
+def _joined(rows: list[pa.RecordBatch], column: int) -> np.ndarray:
+    return np.concatenate([row.column(column).flatten().to_numpy() for row in rows])
+
+
 def _score_parts(blocks: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``(doc_id, score)``: each document's partial sums, one for each part of the pair table."""
+    """``(block, docs, scores)``: the documents' partial sums, one row for each block and part of the pair table."""
     size, total = len(counts), int(counts.sum())
 
-    def part_scores(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        flat = lambda i, kind: np.concatenate([b.column(i).flatten().to_numpy() for b in held]).astype(kind, copy=False)
-        pair, times, docs, runs = (flat(i, k) for i, k in ((1, np.int32), (2, np.int32), (3, np.int64), (4, np.int32)))
-        _, entry = np.unique(pair, return_inverse=True)
-        others = np.bincount(entry, times)[entry] - times
-        pair = pair.view(np.uint32).astype(np.int64)
-        share = np.where(others > 0, others / counts[pair // size], BACKOFF * counts[pair % size] / total)
-        sums = np.add.reduceat(times * np.log(share), np.concatenate([[0], np.cumsum(runs)[:-1]]))
-        return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(sums)], names=["doc_id", "score"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _same(batches, 1):
+            pair, times, docs, runs = (_joined(held, i) for i in (2, 3, 4, 5))
+            _, entry = np.unique(pair, return_inverse=True)
+            others = np.bincount(entry, times)[entry] - times
+            pair = pair.view(np.uint32).astype(np.int64)
+            share = np.where(others > 0, others / counts[pair // size], BACKOFF * counts[pair % size] / total)
+            sums = np.add.reduceat(times * np.log(share), np.concatenate([[0], np.cumsum(runs)[:-1]]))
+            ends = pa.array(np.cumsum([0] + [len(row.column(4).flatten()) for row in held]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([row.column(0) for row in held]), pa.ListArray.from_arrays(ends, pa.array(docs)),
+                 pa.ListArray.from_arrays(ends, pa.array(sums))], names=["block", "docs", "scores"])
+
+    return (blocks.repartition("part").sortWithinPartitions("part")
+            .mapInArrow(run, "block long, docs array<long>, scores array<double>"))
 
+
+def _summed(parts: DataFrame) -> DataFrame:
+    """``(doc_id, score)``: the partial sums of each block's documents added up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, now = [], None
-        for batch in batches:
-            for at in range(batch.num_rows):
-                part = batch.column(0)[at].as_py()
-                if held and part != now:
-                    yield part_scores(held)
-                    held = []
-                now = part
-                held.append(batch.slice(at, 1))
-        if held:
-            yield part_scores(held)
+        for held in _same(batches, 0):
+            docs, entry = np.unique(_joined(held, 1), return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.bincount(entry, _joined(held, 2)))],
+                                             names=["doc_id", "score"])
 
-    return blocks.repartition("part").sortWithinPartitions("part").mapInArrow(run, "doc_id long, score double")
+    own = parts.repartition("block").sortWithinPartitions("block").mapInArrow(run, "doc_id long, score double")
+    return own.groupBy("doc_id").agg(F.sum("score").alias("score"))  # an id may repeat in another block
 
 
 def backoff_scores(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,7 +168,6 @@ def backoff_scores(docs: DataFrame, model_path: str, key: str = "doc_id", text:
     tokens = written(_tokens(docs, model, key, text), "tokens")
     counts = _token_counts(tokens, size, np.uint16)
     parts = max(1, -(-int(counts.sum()) // PART_TOKENS))
-    sums = (_score_parts(_pair_blocks(tokens, size, np.uint16, parts), counts)
-            .groupBy("doc_id").agg(F.sum("score").alias("score")))
+    sums = _summed(_score_parts(_pair_blocks(tokens, size, np.uint16, parts), counts))
     return (tokens.select("doc_id", "n_tokens").join(sums, "doc_id", "left")
             .withColumn("mean_score", F.col("score") / (F.col("n_tokens") - 1)))
