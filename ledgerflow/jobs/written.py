@@ -40,7 +40,7 @@ def all_violations(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_feed(spark, folder)
     store = StatementStore(spark, new_work_dir(spark, "log"))
     every = verdicts.all_violations(feed)
-    store.append_log(logs.error_log(every), logs.error_details(every))
+    store.write_log(logs.error_log(every), logs.error_details(every), feed.deliveries)
     return every
 
 
@@ -76,7 +76,7 @@ def load_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def write_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Render every store statement's document and write the ``(statement_no, xml)`` table."""
     r = Reporting(read_feed(spark, folder))
-    return doc_sinks.write_documents(r.documents(), r.store.statements, new_work_dir(spark, "documents"))
+    return doc_sinks.write_documents(r.documents(), new_work_dir(spark, "documents"))
 
 
 def read_filed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +96,10 @@ def export_document_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serve_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the headers, details and documents that were asked for; return an answer per request."""
     feed = read_feed(spark, folder)
-    answers, _ = serve(feed.requests, Reporting(feed))
+    answers, outputs = serve(feed.requests, Reporting(feed))
+    root = new_work_dir(spark, "requests")
+    for name, rows in outputs.items():
+        rows.write.parquet(f"{root}/{name}")
     return answers

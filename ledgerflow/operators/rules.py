@@ -48,8 +48,7 @@ def reversed_period(raw_headers: DataFrame) -> DataFrame:
     """V3: the period ends before it starts (dates compared as days)."""
     h = _keyed_headers(raw_headers, "period_from", "period_to")
     bad = h.where(parse_date("period_to") < parse_date("period_from")).select(
-        DLV, STMT, F.concat(F.lit("Invalid dates in row. period_from: "), F.col("period_from"),
-                            F.lit(", period_to: "), F.col("period_to")).alias("detail"))
+        DLV, STMT, F.concat(F.lit("period from "), F.col("period_from"), F.lit(" to "), F.col("period_to")).alias("detail"))
     return _one_detail_per_statement(bad, "V3")
 
 
@@ -58,8 +57,8 @@ def created_before_period(raw_headers: DataFrame) -> DataFrame:
     h = _keyed_headers(raw_headers, "created_date", "period_from", "period_to")
     created = parse_date("created_date")
     bad = h.where((parse_date("period_from") > created) & (parse_date("period_to") > created)).select(
-        DLV, STMT, F.concat(F.lit("Invalid dates in row. created_date: "), F.col("created_date"),
-                            F.lit(", period_from: "), F.col("period_from")).alias("detail"))
+        DLV, STMT, F.concat(F.lit("created on "), F.col("created_date"), F.lit(" for a period from "),
+                            F.col("period_from")).alias("detail"))
     return _one_detail_per_statement(bad, "V4")
 
 
@@ -70,9 +69,8 @@ def future_dates(raw_headers: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -
     cond = ((parse_date("created_date") >= day) | (parse_date("period_from") >= day)
             | (parse_date("period_to") >= day))
     bad = h.where(F.coalesce(cond, F.lit(False))).select(
-        DLV, STMT, F.concat_ws("", F.lit("Invalid future date in row. created_date: "), F.col("created_date"),
-                               F.lit(", period_from: "), F.col("period_from"),
-                               F.lit(", period_to: "), F.col("period_to")).alias("detail"))
+        DLV, STMT, F.concat_ws("", F.lit("created on "), F.col("created_date"), F.lit(" for the period from "),
+                               F.col("period_from"), F.lit(" to "), F.col("period_to")).alias("detail"))
     return _one_detail_per_statement(bad, "V5")
 
 

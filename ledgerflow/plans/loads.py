@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.normalize import key_form
-from ledgerflow.operators import acceptance, dimensions, integrity, verdicts
+from ledgerflow.operators import acceptance, dimensions, verdicts
 from ledgerflow.operators.acceptance import Acceptance, blocking_loads, store_of
 from ledgerflow.plans import logs
+from ledgerflow.plans.runs import read_or_empty
 from ledgerflow.plans.store import StatementStore
 from ledgerflow.schemas import BLOCKING_ORDER, DEFAULT_AS_OF
 from ledgerflow.session import materialize
@@ -23,13 +24,13 @@ def load_statements(spark: SparkSession, feed: Feed, store_root: str, as_of: str
     """Load every clean statement with all its lines (per-statement acceptance).
 
     Numbers already in the store from other deliveries count as loaded
-    earlier.  Lines are written before headers; writing the same deliveries
-    again replaces their partitions, so a rerun changes nothing.  Returns the
-    committed headers of the deliveries in ``feed``.
+    earlier.  Writing the same deliveries again replaces what they loaded, so
+    a rerun changes nothing.  Returns the committed headers of the deliveries
+    in ``feed``.
     """
     store = StatementStore(spark, store_root)
     acc = Acceptance(feed, as_of, already_loaded=store.loaded_elsewhere(feed.deliveries))
-    store.write(acc.store())
+    store.write(acc.store(), feed.deliveries)
     return store.statements().join(feed.deliveries.select(DLV), DLV, "left_semi")
 
 
@@ -57,8 +58,8 @@ def import_and_load(spark: SparkSession, feed: Feed, store_root: str, as_of: str
     stopping = materialize(verdicts.blocking_verdicts(rf, BLOCKING_ORDER))
     already = store.loaded_elsewhere(feed.deliveries)
     failed, loaded = blocking_loads(feed, as_of, already, feed_problems, rule_flags=rf)
-    store.write(store_of(feed, loaded))
-    store.append_log(logs.error_log(stopping), logs.error_details(stopping))
+    store.write(store_of(feed, loaded), feed.deliveries)
+    store.write_log(logs.error_log(stopping), logs.error_details(stopping), feed.deliveries)
     committed = store.read()
     per_stmt = committed.statements.join(feed.deliveries.select(DLV), DLV, "left_semi").groupBy(DLV).agg(
         F.count(F.lit(1)).alias("statements_loaded"))
@@ -77,7 +78,7 @@ def log_blocking_failures(spark: SparkSession, feed: Feed, store_root: str,
     """Write the error log and details of the blocking import (no load)."""
     store = StatementStore(spark, store_root)
     stopping = materialize(verdicts.blocking_verdicts(verdicts.RuleFlags(feed, as_of), BLOCKING_ORDER))
-    store.append_log(logs.error_log(stopping), logs.error_details(stopping))
+    store.write_log(logs.error_log(stopping), logs.error_details(stopping), feed.deliveries)
     return store
 
 
@@ -91,7 +92,7 @@ def load_with_quarantine(spark: SparkSession, feed: Feed, store_root: str, as_of
     store = StatementStore(spark, store_root)
     acc = Acceptance(feed, as_of, already_loaded=store.loaded_elsewhere(feed.deliveries))
     every = materialize(verdicts.all_violations(feed, as_of, acc.flags))
-    store.append_log(logs.error_log(every), logs.error_details(every))
+    store.write_log(logs.error_log(every), logs.error_details(every), feed.deliveries)
     rejected = acc.decisions().where(~F.col("loaded")).select(DLV, STMT, "reasons")
     raw_h = feed.headers.withColumn("_key", key_form(STMT))
     raw_l = feed.lines.withColumn("_key", key_form(STMT))
@@ -103,14 +104,15 @@ def load_with_quarantine(spark: SparkSession, feed: Feed, store_root: str, as_of
                .select(DLV, F.lit("lines").alias("source"), F.col("_key").alias("statement_key"),
                        F.to_json(F.struct(*[c for c in feed.lines.columns if c != DLV])).alias("raw_row"),
                        "reasons"))
-    store.write_quarantine(q_headers.unionByName(q_lines))
-    store.write(acc.store())
+    store.write_quarantine(q_headers.unionByName(q_lines), feed.deliveries)
+    store.write(acc.store(), feed.deliveries)
     return acceptance.quarantine_summary(feed, as_of, acceptance=acc)
 
 
 def _write_if_empty(df: DataFrame, path: str) -> DataFrame:
-    """Fill ``path`` only if it holds nothing yet; return what it holds."""
-    df.write.mode("ignore").parquet(path)
+    """Fill ``path`` only if it holds no rows yet; return what it holds."""
+    if read_or_empty(df.sparkSession, path, df.schema).isEmpty():
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -131,8 +133,3 @@ def load_accounts(spark: SparkSession, feed: Feed, root: str) -> DataFrame:
     dimensions.account_rejections(feed.accounts, feed.entities).write.mode("overwrite").parquet(
         f"{root}/account_rejections")
     return _write_if_empty(dimensions.load_accounts(feed.accounts, entities), f"{root}/accounts")
-
-
-def delivery_order(feed: Feed) -> DataFrame:
-    """Deliveries with their processing order key (arrival, then id)."""
-    return integrity.with_arrival(feed.deliveries.select(DLV), feed.deliveries)

@@ -49,20 +49,20 @@ BLOCKING_ORDER = ["S3", "L3", "V1", "V2", "V3", "V4", "V5", "V6", "V7", "V8", "V
 HEADER_RULES = ["V1", "V2", "V3", "V4", "V5", "V6", "V7"]
 BATCH_RULES = HEADER_RULES + ["V8", "V9", "V10"]
 
-# Fixed log messages, one per rule.
+# Log messages, one per rule.
 RULE_MESSAGES: dict[str, str] = {
     "S3": "A field is wider than its declared width or a row has the wrong number of fields",
     "L3": "A field cannot be converted to its typed value",
-    "V1": "Headers file is empty",
-    "V2": "Bank statement number must be unique",
-    "V3": "Parameter data_od must be a date before parameter data_do",
-    "V4": "Parameter data_utw must be a date after data_od or data_do",
-    "V5": "Every date must be before current date",
-    "V6": "Currency code from header does not exist in currency table",
-    "V7": "Account number for header is not connected with any known entity",
-    "V8": "Headers without positions exist",
-    "V9": "Positions without headers exist",
-    "V10": "Invalid date in position compared to its header",
+    "V1": "The delivery brought no statement headers",
+    "V2": "The delivery repeats a statement number",
+    "V3": "A statement's period ends before it starts",
+    "V4": "A statement was created before its period",
+    "V5": "A statement carries a date that has not come yet",
+    "V6": "The statement's currency is not accepted",
+    "V7": "Nobody known owns the statement's account",
+    "V8": "A statement came without lines",
+    "V9": "Lines came without their statement",
+    "V10": "A line's day lies outside the statement's period",
     "L1": "A key is used more than once",
 }
 

@@ -52,39 +52,17 @@ class Feed:
         return Feed(self._loader, **{**self._frames, **frames})
 
 
-# The raw feeds carry the row-level parsing work.
 RAW_FEEDS = {"stmt_headers", "stmt_lines"}
-# Below this size a single task parses a feed faster than a shuffle spreads it.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
 
 
-def _size_on_disk(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+def read_feed(spark: SparkSession, folder: str, partitions: int | None = None) -> Feed:
+    """The feed tables of a folder holding ``<table>.parquet`` files, read on use.
 
-
-def spread_narrow_scan(df: DataFrame, size_bytes: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A feed written as one file of one row group is read by one task, so all
-    row-level parsing would run on one core.  Such a scan is spread
-    round-robin over the default parallelism when it holds at least
-    ``SPREAD_MIN_BYTES``; a scan that already has enough splits (any large
-    feed) is left as it is, so this adds no shuffle at scale.
+    ``partitions`` deals the raw headers and lines out anew, for feeds that
+    come in fewer files and row groups than there are cores.
     """
-    if size_bytes is not None and size_bytes < SPREAD_MIN_BYTES:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    return spread_narrow_scan(df, _size_on_disk(spark, path)) if name in RAW_FEEDS else df
-
+    def load(table: str) -> DataFrame:
+        df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+        return df.repartition(partitions) if partitions and table in RAW_FEEDS else df
 
-def read_feed(spark: SparkSession, folder: str) -> Feed:
-    """The feed tables of a folder holding ``<table>.parquet`` files, read on use."""
-    return Feed(lambda table: read_table(spark, folder, table))
+    return Feed(load)

@@ -13,9 +13,9 @@ HEADER_DDL = "delivery_id bigint, " + ", ".join(f"{c} string" for c in HEADER_CO
 LINE_DDL = "delivery_id bigint, " + ", ".join(f"{c} string" for c in LINE_COLUMNS)
 ENTITY_DDL = ", ".join(f"{c} string" for c in ENTITY_COLUMNS)
 
-ACCOUNT = "PL61109010140000071219812874"
-ENTITY = ("0001", "firma XXX", "026", "1234567890", "012345678", "Polska", "Mazowieckie", "warszawski",
-          "Warszawa", "Marszalkowska", "100", "12A", "Warszawa", "00-001", "Warszawa")
+ACCOUNT = "PL77000000010000000200000003"
+ENTITY = ("E000000017", "Młyn nad Wierzbą", "412", "5556667770", "987650001", "Polska", "Podlaskie", "suwalski",
+          "Jeleniewo", "Polna", "7", "2", "Jeleniewo", "16-404", "Jeleniewo")
 
 
 def header(delivery: int, number: str, created="01.05.2024", account=ACCOUNT, currency="PLN",
@@ -41,7 +41,7 @@ def feed(spark: SparkSession, headers, lines, deliveries=None, entities=None, ac
             deliveries, "delivery_id bigint, arrived_at timestamp_ntz, sender string, channel string, "
                         "encoding string, header_file string, line_file string, note string"),
         entities=spark.createDataFrame(entities if entities is not None else [ENTITY], ENTITY_DDL),
-        accounts=spark.createDataFrame(accounts if accounts is not None else [(ACCOUNT, "0001")],
+        accounts=spark.createDataFrame(accounts if accounts is not None else [(ACCOUNT, ENTITY[0])],
                                        "account_no string, entity_id string"),
         currencies=spark.createDataFrame(currencies if currencies is not None else
                                          [("PLN", "Zloty", "zł"), ("EUR", "Euro", "€"), ("DOP ", "Peso", "$"),
@@ -55,18 +55,17 @@ def feed(spark: SparkSession, headers, lines, deliveries=None, entities=None, ac
     return Feed(**frames)
 
 
-# The sample statement of the filed document: 5 lines, April 2024 (made up for the tests).
-GOLDEN_LINES = [
-    ("1", "01.04.2024", "-500.00", "500.00", "Telekomunikacja Polska S.A", "Opłata za usługi telekomunikacyjne"),
-    ("2", "03.04.2024", "2000.00", "2500.00", "XYZ Sp. z o.o.", "Wpłata od XYZ Sp. z o.o."),
-    ("3", "15.04.2024", "-1000.00", "1500.00", "ABCD", "Przelew wychodzący na rzecz ABCD"),
-    ("4", "20.04.2024", "-200.00", "1300.00", "Office Supplies Co.", "Zakup materiałów biurowych"),
-    ("5", "27.04.2024", "500.00", "1800.00", "Jan Kowalski", "Wpłata gotówkowa"),
+# A made-up statement of a mill for April 2024.
+MILL_LINES = [
+    ("1", "02.04.2024", "-120.50", "879.50", "Energia Północ", "Prąd za marzec"),
+    ("2", "05.04.2024", "940.00", "1819.50", "Piekarnia Kłos", "Mąka żytnia, 20 worków"),
+    ("3", "11.04.2024", "-75.25", "1744.25", "Warsztat Zięba", "Naprawa przesiewacza"),
+    ("4", "18.04.2024", "310.75", "2055.00", "Gospodarstwo Rosa", "Przemiał pszenicy"),
+    ("5", "29.04.2024", "-55.00", "2000.00", "Poczta", "Znaczki"),
 ]
 
 
-def golden_feed(spark: SparkSession) -> Feed:
-    h = [header(1, "12345AB6789", created="01.05.2024", period_from="31.03.2024", period_to="30.04.2024",
-                opening="1000.00", closing="1800.00")]
-    l = [(1, "12345AB6789", *g) for g in GOLDEN_LINES]
-    return feed(spark, h, l)
+def mill_feed(spark: SparkSession) -> Feed:
+    statement = "WB2404/0000000042"
+    return feed(spark, [header(1, statement, opening="1000.00", closing="2000.00")],
+                [(1, statement, *values) for values in MILL_LINES])

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.context import Reporting
 from ledgerflow.operators.documents import read_filed_documents
-from ledgerflow.plans.documents import export_document_files
+from ledgerflow.plans.documents import export_document_files, write_documents
 from ledgerflow.schemas import ETD_URI, TNS_URI
-from tests.builders import feed, golden_feed, header, line
+from tests.builders import ACCOUNT, feed, mill_feed, header, line
 
 T = "{" + TNS_URI + "}"
 E = "{" + ETD_URI + "}"
@@ -18,10 +18,10 @@ def _text(root, path):
     return None if el is None else el.text
 
 
-def test_golden_document(spark):
-    r = Reporting(golden_feed(spark), as_of="2024-06-01")
+def test_whole_document(spark):
+    r = Reporting(mill_feed(spark), as_of="2024-06-01")
     docs = r.documents().collect()
-    assert len(docs) == 1 and docs[0]["statement_no"] == "12345AB6789"
+    assert len(docs) == 1 and docs[0]["statement_no"] == "WB2404/0000000042"
     root = ET.fromstring(docs[0]["xml"])
     assert root.tag == T + "JPK"
     assert [c.tag for c in root] == [T + "Naglowek", T + "Podmiot1", T + "NumerRachunku", T + "Salda"] + \
@@ -30,19 +30,19 @@ def test_golden_document(spark):
     assert kod.text == "JPK_WB" and kod.attrib == {"wersjaSchemy": "1-0", "kodSystemowy": "JPK_WB (1)"}
     assert _text(root, f"{T}Naglowek/{T}DataWytworzeniaJPK") == "2024-04-12T17:36:16.487"
     assert _text(root, f"{T}Naglowek/{T}DataOd") == "2024-03-31T00:00:00"
-    assert _text(root, f"{T}Naglowek/{T}KodUrzedu") == "026"
-    assert _text(root, f"{T}Podmiot1/{T}IdentyfikatorPodmiotu/{E}NIP") == "1234567890"
+    assert _text(root, f"{T}Naglowek/{T}KodUrzedu") == "412"
+    assert _text(root, f"{T}Podmiot1/{T}IdentyfikatorPodmiotu/{E}NIP") == "5556667770"
     assert _text(root, f"{T}Podmiot1/{T}AdresPodmiotu/{E}KodKraju") == "PL"
-    assert _text(root, f"{T}Podmiot1/{T}AdresPodmiotu/{E}Ulica") == "Marszalkowska"
-    assert _text(root, f"{T}NumerRachunku/{T}NumerRachunku") == "PL61109010140000071219812874"
+    assert _text(root, f"{T}Podmiot1/{T}AdresPodmiotu/{E}Ulica") == "Polna"
+    assert _text(root, f"{T}NumerRachunku/{T}NumerRachunku") == ACCOUNT
     assert _text(root, f"{T}Salda/{T}SaldoPoczatkowe") == "1000.00"
     lines = root.findall(f"{T}WyciagWiersz")
     assert [_text(l, f"{T}NumerWiersza") for l in lines] == ["1", "2", "3", "4", "5"]
-    assert _text(lines[0], f"{T}OpisOperacji") == "Opłata za usługi telekomunikacyjne"
-    assert _text(lines[0], f"{T}KwotaOperacji") == "-500.00"
+    assert _text(lines[0], f"{T}OpisOperacji") == "Prąd za marzec"
+    assert _text(lines[0], f"{T}KwotaOperacji") == "-120.50"
     assert _text(root, f"{T}WyciagCtrl/{T}LiczbaWierszy") == "5"
-    assert _text(root, f"{T}WyciagCtrl/{T}SumaObciazen") == "-1700.00"
-    assert _text(root, f"{T}WyciagCtrl/{T}SumaUznan") == "2500.00"
+    assert _text(root, f"{T}WyciagCtrl/{T}SumaObciazen") == "-250.75"
+    assert _text(root, f"{T}WyciagCtrl/{T}SumaUznan") == "1250.75"
 
 
 def _odd_feed(spark):
@@ -74,3 +74,10 @@ def test_export_one_file_per_statement(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, docs.collect()))
     files = spark.read.text(scratch + "/*/*").select(F.input_file_name().alias("f")).distinct().collect()
     assert len(files) == 1 and "statement_no=WB2406%2F0000000001" in unquote(files[0]["f"])
+
+
+def test_writing_some_documents_again_keeps_the_others(spark, scratch):
+    both = spark.createDataFrame([("S1", "<a/>"), ("S2", "<b/>")], "statement_no string, xml string")
+    write_documents(both, scratch)
+    found = write_documents(spark.createDataFrame([("S1", "<c/>")], both.schema), scratch)
+    assert sorted(map(tuple, found.collect())) == [("S1", "<c/>"), ("S2", "<b/>")]

@@ -90,6 +90,8 @@ def test_stream_restart_consumes_only_new_deliveries(spark, scratch):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
     store = StatementStore(spark, f"{scratch}/store")
     assert store.statements().count() == 2
+    left = [f for _, _, files in os.walk(f"{scratch}/inbox") for f in files if not f.endswith(".crc")]
+    assert left == [] and os.path.exists(f"{scratch}/archive/4/wb_poz_4.txt")
 
 
 def test_quarantine_load_keeps_every_clean_statement(spark, scratch):
@@ -124,3 +126,30 @@ def test_reports_from_the_written_store_match_the_feed(spark, data_dir, scratch)
     docs_a = sorted(map(tuple, from_store.documents().collect()))
     docs_b = sorted(map(tuple, from_feed.documents().collect()))
     assert docs_a == docs_b
+
+
+def test_later_deliveries_replace_what_was_loaded_and_logged(spark, scratch):
+    def run(*headers):
+        numbers = [h[1] for h in headers]
+        own = feed(spark, list(headers), [line(1, n) for n in numbers], deliveries=_deliveries(1))
+        outcome = loads.import_and_load(spark, own, scratch).outcomes.first()
+        store = StatementStore(spark, scratch)
+        return (outcome["accepted"], outcome["statements_loaded"], sorted(r[0] for r in store.statements().select(
+            "statement_no").collect()), store.read().lines.count(), [r["rule_id"] for r in store.error_log().collect()])
+
+    assert run(header(1, "R1"), header(1, "R2")) == (True, 2, ["R1", "R2"], 2, [])
+    assert run(header(1, "R1", currency="XXX"), header(1, "R2")) == (False, 0, [], 0, ["V6"])
+    assert run(header(1, "R2")) == (True, 1, ["R2"], 1, [])
+
+
+def test_quarantine_load_can_be_repeated(spark, scratch):
+    f = feed(spark, [header(1, "Q1"), header(1, "Q2", currency="XXX")], [line(1, "Q1"), line(1, "Q2")])
+    first = sorted(map(tuple, loads.load_with_quarantine(spark, f, scratch).collect()))
+    assert sorted(map(tuple, loads.load_with_quarantine(spark, f, scratch).collect())) == first
+    assert StatementStore(spark, scratch).quarantine().count() == 2
+
+
+def test_an_empty_dimension_is_filled_later(spark, scratch):
+    f = feed(spark, [header(1, "D1")], [line(1, "D1")])
+    assert loads.load_currencies(spark, f.with_tables(currencies=f.currencies.limit(0)), scratch).count() == 0
+    assert {r["code"] for r in loads.load_currencies(spark, f, scratch).collect()} == {"PLN", "EUR", "DOP", "INR"}
