@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import acceptance, audits, checks, dimensions, integrity, reports, rules, sections
+from ledgerflow.operators import acceptance, audits, checks, dimensions, evidence, integrity, reports, rules, sections
 from ledgerflow.operators import typing as typed
 from ledgerflow.operators import verdicts
 from ledgerflow.operators.context import Reporting
@@ -222,3 +222,18 @@ def counterparty_totals(spark: SparkSession, folder: str) -> DataFrame:
     r = Reporting(read_feed(spark, folder))
     return reports.counterparty_totals(r.reportable, r.enriched)
 
+
+def statement_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that consecutive loaded statements of an account leave uncovered or cover twice."""
+    return reports.statement_gaps(Reporting(read_feed(spark, folder)).enriched)
+
+
+def daily_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance of each loaded statement at the end of every day of its period."""
+    r = Reporting(read_feed(spark, folder))
+    return reports.daily_balances(r.enriched, r.reportable)
+
+
+def violation_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw values behind every violation, for the sender to correct."""
+    return evidence.violation_values(verdicts.RuleFlags(read_feed(spark, folder)))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import verdicts
+from ledgerflow.operators.acceptance import Acceptance, rejected_statements
 from ledgerflow.operators.context import Reporting
 from ledgerflow.plans import documents as doc_sinks
 from ledgerflow.plans import loads, logs
+from ledgerflow.plans.requests import report_rows
 from ledgerflow.plans.requests import serve_report_requests as serve
 from ledgerflow.plans.store import StatementStore
 from ledgerflow.session import new_work_dir
@@ -35,12 +37,21 @@ def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return loads.load_with_quarantine(spark, read_feed(spark, folder), new_work_dir(spark, "store"))
 
 
+def quarantined_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw rows of rejected statements to a new quarantine table; return these statements with the reasons."""
+    feed = read_feed(spark, folder)
+    acc = Acceptance(feed)
+    loads.write_quarantine(StatementStore(spark, new_work_dir(spark, "quarantine")), acc)
+    return rejected_statements(acc)
+
+
 def all_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every violation of every rule, appended to a new error log; returns the logged flags."""
     feed = read_feed(spark, folder)
     store = StatementStore(spark, new_work_dir(spark, "log"))
-    every = verdicts.all_violations(feed)
-    store.write_log(logs.error_log(every), logs.error_details(every), feed.deliveries)
+    rf = verdicts.RuleFlags(feed)
+    every = verdicts.all_violations(feed, rule_flags=rf)
+    store.write_log(logs.error_log(every), logs.error_details(every, rf), feed.deliveries)
     return every
 
 
@@ -103,3 +114,12 @@ def serve_report_requests(spark: SparkSession, folder: str) -> DataFrame:
     for name, rows in outputs.items():
         rows.write.parquet(f"{root}/{name}")
     return answers
+
+
+def report_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the clean statements, then deliver the requested reports from the written store alone."""
+    feed = read_feed(spark, folder)
+    root = new_work_dir(spark, "store")
+    loads.load_statements(spark, feed, root)
+    _, outputs = serve(feed.requests, Reporting(feed, store=StatementStore(spark, root).read()))
+    return report_rows(outputs)

@@ -142,8 +142,11 @@ def load_statements(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 def quarantined_statements(feed: Feed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rejected candidates with every reason and their raw row counts."""
-    return (Acceptance(feed, as_of).decisions().where(~F.col("loaded"))
-            .select(DLV, STMT, "reasons", "header_rows", "line_rows"))
+    return rejected_statements(Acceptance(feed, as_of))
+
+
+def rejected_statements(acc: Acceptance) -> DataFrame:
+    return acc.decisions().where(~F.col("loaded")).select(DLV, STMT, "reasons", "header_rows", "line_rows")
 
 
 def quarantine_summary(feed: Feed, as_of: str = DEFAULT_AS_OF, rule_flags: RuleFlags | None = None,

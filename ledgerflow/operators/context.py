@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerflow.operators import documents, reports, sections
 from ledgerflow.operators.acceptance import Acceptance, Store
 from ledgerflow.operators.dimensions import load_accounts, load_entities
+from ledgerflow.operators.typing import type_lines
 from ledgerflow.schemas import DEFAULT_AS_OF, DEFAULT_GENERATED_AT, ETD_URI, TNS_URI
 from ledgerflow.sources.tables import Feed
 
@@ -57,7 +58,9 @@ class Reporting:
 
     @cached_property
     def reportable(self) -> DataFrame:
-        return reports.reportable_lines(self.store.lines, self.enriched)
+        # statements with an entity are loaded ones, so a feed's lines need only this one join
+        lines = type_lines(self.feed.lines) if self._store is None else self.store.lines
+        return reports.reportable_lines(lines, self.enriched)
 
     def headers_view(self) -> DataFrame:
         return reports.headers_view(self.enriched, self.totals)

@@ -9,7 +9,7 @@ map-side partial aggregation before it meets the statements.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.format import format_amount, format_date
@@ -31,8 +31,12 @@ def statements_with_entity_report(statements: DataFrame, accounts: DataFrame, en
 
 
 def reportable_lines(lines: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Store lines whose statement reaches an entity; line columns only."""
-    return lines.join(enriched.select(STMT), STMT, "left_semi").select(
+    """Lines of the statements in ``enriched``; line columns only.
+
+    Statements are found by delivery and number, so ``lines`` may be all typed
+    lines of a feed and need not be reduced to the loaded ones first.
+    """
+    return lines.join(enriched.select("delivery_id", STMT), ["delivery_id", STMT], "left_semi").select(
         STMT, "line_no", "op_date", "amount", "balance_after", "counterparty", "description")
 
 
@@ -94,18 +98,16 @@ def entity_period_totals(enriched: DataFrame, totals: DataFrame) -> DataFrame:
                  F.sum("credit_total").cast(MONEY_SUM).alias("credit_total")))
 
 
-def balance_reconciliation(statements: DataFrame, lines: DataFrame, partitions: int | None = None) -> DataFrame:
+def balance_reconciliation(statements: DataFrame, lines: DataFrame) -> DataFrame:
     """Running and closing balances against opening balance plus amounts.
 
     The running sum per statement uses ``ordered_prefix``, so a statement
     with a very large number of lines is spread over many tasks.
     """
     running = ordered_prefix(lines.select(STMT, "line_no", "amount", "balance_after"),
-                             STMT, "line_no", value="amount", partitions=partitions)
-    opening = statements.select(STMT, "opening_balance")
-    checked = running.join(opening, STMT).select(
-        STMT, "line_no", "amount",
-        (F.col("balance_after") != F.col("opening_balance") + F.col("running")).alias("bad"))
+                             STMT, "line_no", value="amount",
+                             start=statements.select(STMT, F.col("opening_balance").alias("start")))
+    checked = running.select(STMT, "line_no", "amount", (F.col("balance_after") != F.col("running")).alias("bad"))
     per = checked.groupBy(STMT).agg(
         F.sum("amount").alias("line_total"),
         F.count(F.when(F.col("bad"), 1)).alias("bad_lines"),
@@ -139,3 +141,43 @@ def counterparty_totals(lines: DataFrame, enriched: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0)).cast(MONEY_SUM).alias("debit_total"),
                  F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast(MONEY_SUM).alias("credit_total")))
+
+
+def statement_gaps(statements: DataFrame) -> DataFrame:
+    """Days that an account's consecutive statements leave uncovered or cover twice.
+
+    Each statement is compared with the earlier one that reaches furthest, per
+    account and currency.  The window holds one account's statements, never
+    its lines.
+    """
+    order = ["period_from", "period_to", STMT]
+    earlier = (Window.partitionBy("account_no", "currency").orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    furthest = F.max(F.struct("period_to", "period_from", STMT)).over(earlier)
+    begins, reached = F.col("period_from"), F.col("earlier.period_to")
+    gap = begins > F.date_add(reached, 1)
+    found = statements.withColumn("earlier", furthest).where(gap | (begins <= reached)).select(
+        "account_no", "currency", STMT, F.col(f"earlier.{STMT}").alias("earlier_statement_no"),
+        F.when(gap, "gap").otherwise("overlap").alias("kind"),
+        F.when(gap, F.date_add(reached, 1)).otherwise(begins).alias("first_day"),
+        F.when(gap, F.date_sub(begins, 1)).otherwise(F.least("period_to", reached)).alias("last_day"))
+    return found.withColumn("days", F.date_diff("last_day", "first_day") + 1)
+
+
+def daily_balances(statements: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each statement's balance at the end of every day of its period, by its opening balance and amounts.
+
+    Lines are summed by day first, so the window over a statement holds days
+    and not lines.  Amounts dated before the period count from its first day.
+    """
+    moved = lines.groupBy(STMT, F.col("op_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("moved"))
+    days = statements.select(STMT, F.explode(F.sequence("period_from", "period_to")).alias("day"),
+                             F.lit(0).cast("bigint").alias("lines"), F.lit(0).cast(MONEY_SUM).alias("moved"))
+    by_day = days.unionByName(moved).groupBy(STMT, "day").agg(F.sum("lines").alias("lines"), F.sum("moved").alias("moved"))
+    so_far = Window.partitionBy(STMT).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    heads = statements.select(STMT, "account_no", "currency", "opening_balance", "period_from", "period_to")
+    return (by_day.withColumn("moved", F.sum("moved").over(so_far)).join(heads, STMT)
+            .where(F.col("day").between(F.col("period_from"), F.col("period_to")))
+            .select(STMT, "day", "account_no", "currency", "lines",
+                    (F.col("opening_balance") + F.col("moved")).cast(MONEY_SUM).alias("balance")))

@@ -99,9 +99,9 @@ def line_item_rows(reportable: DataFrame) -> DataFrame:
     )
 
 
-def line_items_section(reportable: DataFrame, partitions: int | None = None) -> DataFrame:
+def line_items_section(reportable: DataFrame) -> DataFrame:
     """``WyciagWiersz``: one item per line, ``position`` by numeric line number."""
-    ranked = ordered_prefix(line_item_rows(reportable), STMT, "line_no", partitions=partitions)
+    ranked = ordered_prefix(line_item_rows(reportable), STMT, "line_no")
     return ranked.select(STMT, "position", "line_no", "op_date", "counterparty", "description", "amount",
                          "balance_after")
 

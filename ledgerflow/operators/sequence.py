@@ -1,26 +1,17 @@
 """Rank and running sum within a group, without one task per group.
 
 ``Window.partitionBy(group)`` sends a whole group to one task, and one
-statement may hold a large share of all lines.  Here the rows are instead
-range-partitioned on ``(group, order)`` into ``n`` partitions, so a large
-group is spread over consecutive partitions:
+statement may hold a large share of all lines.  Here each group is cut into
+blocks of ``BLOCK_ROWS`` consecutive order numbers:
 
-1. within each ``(partition, group)`` block (bounded by the partition size)
-   a window gives the local rank and running sum;
-2. per block, the row count and value total are aggregated (one row per block);
-3. a group that began in earlier partitions gets an offset per block: the
-   counts and totals of its earlier blocks.  Only the first group of a
-   partition can have begun earlier, so there are at most ``n - 1`` offset
-   rows, and broadcasting them is bounded by the partition count.
+1. rows are dealt out by group and block, and a window gives each row's rank
+   and running sum within its block;
+2. each block's row count and total are aggregated (one row per block), and
+   a window over the blocks gives what lies before each of them;
+3. both meet on ``(group, block)``.
 
-Everything stays in the JVM with exact decimal sums.
-
-Steps 1 and 2 must see the same partition of every row.  The range
-boundaries come from a sample of the input, and the input's row order can
-differ between two executions (the adaptive planner may pick another join
-for an upstream stage), so the partitioned rows are checkpointed once,
-reliably, before both steps read them; a lost executor then re-reads the
-checkpoint instead of re-sampling.
+The blocks depend on the order numbers alone, so a task that runs again gives
+the same rows.  Everything stays in the JVM with exact decimal sums.
 """
 
 from __future__ import annotations
@@ -28,40 +19,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.session import materialize
+BLOCK_ROWS = 4096
 
 
-def ordered_prefix(df: DataFrame, group: str, order: str, value: str | None = None,
-                   partitions: int | None = None, position: str = "position",
-                   running: str = "running") -> DataFrame:
+def ordered_prefix(df: DataFrame, group: str, order: str, value: str | None = None, start: DataFrame | None = None,
+                   position: str = "position", running: str = "running") -> DataFrame:
     """Add ``position`` (1-based rank by ``order`` in ``group``) and ``running``.
 
     ``running`` is the sum of ``value`` over the rows of the group up to and
-    including this one (only when ``value`` is given).  ``group`` must not be
-    NULL and ``(group, order)`` should be unique, as ranks of ties are
-    arbitrary.
+    including this one (only when ``value`` is given).  ``start`` holds
+    ``(group, start)``, an amount that the group's running sum begins with;
+    groups that it lacks are left out.  ``group`` and ``order`` (a whole
+    number) must not be NULL and should be unique together, as ranks of ties
+    are arbitrary.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id()))
-
-    block = Window.partitionBy("_pid", group).orderBy(order)
-    local = ranged.withColumn("_lpos", F.row_number().over(block))
-    block_aggs = [F.count(F.lit(1)).alias("_bn")]
+    spread = df.withColumn("_block", F.floor(F.col(order) / BLOCK_ROWS))
+    totals = [F.count(F.lit(1)).alias("_rows")]
+    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before")]
+    within = Window.partitionBy(group, "_block").orderBy(order)
+    local = spread.repartition(group, "_block").withColumn("_rank", F.row_number().over(within))
     if value is not None:
+        totals.append(F.sum(value).alias("_total"))
+        before.append(F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_sum_before"))
         local = local.withColumn(
-            "_lsum", F.sum(value).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        block_aggs.append(F.sum(value).alias("_bs"))
-
-    blocks = ranged.groupBy("_pid", group).agg(*block_aggs)
-    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offset_cols = [F.sum("_bn").over(before).alias("_on")]
-    if value is not None:
-        offset_cols.append(F.sum("_bs").over(before).alias("_os"))
-    offsets = blocks.select("_pid", group, *offset_cols).where(F.col("_on").isNotNull())
-
-    out = local.join(F.broadcast(offsets), ["_pid", group], "left")
-    out = out.withColumn(position, (F.col("_lpos") + F.coalesce("_on", F.lit(0))).cast("int"))
+            "_sum", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    blocks = spread.groupBy(group, "_block").agg(*totals).select(group, "_block", *before)
+    if start is not None:
+        blocks = blocks.join(start.select(group, "start"), group).withColumn(
+            "_sum_before", F.col("_sum_before") + F.col("start")).drop("start")
+
+    out = local.join(blocks, [group, "_block"])
+    out = out.withColumn(position, (F.col("_rank") + F.col("_rows_before")).cast("int"))
     if value is not None:
-        out = out.withColumn(running, F.col("_lsum") + F.coalesce("_os", F.lit(0)))
-    return out.drop("_pid", "_lpos", "_lsum", "_on", "_os", "_bn", "_bs")
+        out = out.withColumn(running, F.col("_sum") + F.col("_sum_before"))
+    return out.drop("_block", "_rank", "_rows_before", "_sum", "_sum_before")

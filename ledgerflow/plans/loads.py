@@ -59,7 +59,7 @@ def import_and_load(spark: SparkSession, feed: Feed, store_root: str, as_of: str
     already = store.loaded_elsewhere(feed.deliveries)
     failed, loaded = blocking_loads(feed, as_of, already, feed_problems, rule_flags=rf)
     store.write(store_of(feed, loaded), feed.deliveries)
-    store.write_log(logs.error_log(stopping), logs.error_details(stopping), feed.deliveries)
+    store.write_log(logs.error_log(stopping), logs.error_details(stopping, rf), feed.deliveries)
     committed = store.read()
     per_stmt = committed.statements.join(feed.deliveries.select(DLV), DLV, "left_semi").groupBy(DLV).agg(
         F.count(F.lit(1)).alias("statements_loaded"))
@@ -77,8 +77,9 @@ def log_blocking_failures(spark: SparkSession, feed: Feed, store_root: str,
                           as_of: str = DEFAULT_AS_OF) -> StatementStore:
     """Write the error log and details of the blocking import (no load)."""
     store = StatementStore(spark, store_root)
-    stopping = materialize(verdicts.blocking_verdicts(verdicts.RuleFlags(feed, as_of), BLOCKING_ORDER))
-    store.write_log(logs.error_log(stopping), logs.error_details(stopping), feed.deliveries)
+    rf = verdicts.RuleFlags(feed, as_of)
+    stopping = materialize(verdicts.blocking_verdicts(rf, BLOCKING_ORDER))
+    store.write_log(logs.error_log(stopping), logs.error_details(stopping, rf), feed.deliveries)
     return store
 
 
@@ -92,7 +93,15 @@ def load_with_quarantine(spark: SparkSession, feed: Feed, store_root: str, as_of
     store = StatementStore(spark, store_root)
     acc = Acceptance(feed, as_of, already_loaded=store.loaded_elsewhere(feed.deliveries))
     every = materialize(verdicts.all_violations(feed, as_of, acc.flags))
-    store.write_log(logs.error_log(every), logs.error_details(every), feed.deliveries)
+    store.write_log(logs.error_log(every), logs.error_details(every, acc.flags), feed.deliveries)
+    write_quarantine(store, acc)
+    store.write(acc.store(), feed.deliveries)
+    return acceptance.quarantine_summary(feed, as_of, acceptance=acc)
+
+
+def write_quarantine(store: StatementStore, acc: Acceptance) -> None:
+    """Put the raw rows of rejected statements into the quarantine table, with their reasons."""
+    feed = acc.feed
     rejected = acc.decisions().where(~F.col("loaded")).select(DLV, STMT, "reasons")
     raw_h = feed.headers.withColumn("_key", key_form(STMT))
     raw_l = feed.lines.withColumn("_key", key_form(STMT))
@@ -105,8 +114,6 @@ def load_with_quarantine(spark: SparkSession, feed: Feed, store_root: str, as_of
                        F.to_json(F.struct(*[c for c in feed.lines.columns if c != DLV])).alias("raw_row"),
                        "reasons"))
     store.write_quarantine(q_headers.unionByName(q_lines), feed.deliveries)
-    store.write(acc.store(), feed.deliveries)
-    return acceptance.quarantine_summary(feed, as_of, acceptance=acc)
 
 
 def _write_if_empty(df: DataFrame, path: str) -> DataFrame:

@@ -52,3 +52,29 @@ def serve_report_requests(requests: DataFrame, reporting: Reporting) -> tuple[Da
                .select("request_id", STMT, "output", F.coalesce("found", F.lit(False)).alias("found"),
                        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
     return answers, {"headers": headers, "details": details, "xml": xml}
+
+
+def report_rows(outputs: dict[str, DataFrame]) -> DataFrame:
+    """The outputs of ``serve_report_requests`` as one table: ``statement_no, output, line_no, fields, xml``.
+
+    ``fields`` holds a view's values as text, in the view's column order.
+    """
+    def rows(output: str, line_no: F.Column, fields: F.Column, xml: F.Column) -> DataFrame:
+        return outputs[output].select(STMT, F.lit(output).alias("output"), line_no.cast("int").alias("line_no"),
+                                      fields.cast("array<string>").alias("fields"), xml.cast("string").alias("xml"))
+
+    def texts(output: str) -> F.Column:
+        return F.array(*[F.col(c).cast("string") for c in outputs[output].columns])
+
+    none = F.lit(None)
+    return (rows("headers", none, texts("headers"), none)
+            .unionByName(rows("details", F.col("line_no"), texts("details"), none))
+            .unionByName(rows("xml", none, none, F.col("xml"))))
+
+
+def report(reporting: Reporting, statement_nos: list[str], output: str = "xml") -> DataFrame:
+    """The chosen output (``xml``, ``headers`` or ``details``) of the given statements; unknown ones give no rows."""
+    spark = reporting.store.statements.sparkSession
+    asked = spark.createDataFrame([(i, number, output) for i, number in enumerate(statement_nos)],
+                                  f"request_id bigint, {STMT} string, output_kind string")
+    return report_rows(serve_report_requests(asked, reporting)[1])

@@ -1,6 +1,7 @@
 """Plan checks: no Python on the row path, no nested-loop joins or cartesian products."""
 
 import os
+import re
 
 import pytest
 
@@ -25,3 +26,18 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     df = computed.orphan_lines(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan and "counterparty" not in plan
+
+
+@pytest.mark.parametrize("job", ["line_items_section", "render_documents", "balance_reconciliation"])
+def test_lines_are_dealt_out_by_block_after_the_last_join_by_statement(spark, data_dir, job):
+    """A statement's lines must not stay in the one task that joined them."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(computed, job)(spark, os.path.join(data_dir, "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    nodes = plan.splitlines()
+    dealt = next(i for i, n in enumerate(nodes) if re.search(r"hashpartitioning\(statement_no#\d+, _(block|chunk)#", n))
+    below = next(n for n in nodes[dealt:] if "SortMergeJoin" in n)
+    assert "LeftSemi" in below and "[delivery_id#" in below

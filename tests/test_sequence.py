@@ -14,7 +14,7 @@ def test_rank_and_running_sum_match_brute_force_with_a_hot_group(spark):
         for n in rnd.sample(range(1, 50), rnd.randint(1, 12)):
             rows.append((f"G{g:02d}", n, Decimal(rnd.randint(-500, 500)) / 100))
     df = spark.createDataFrame(rows, "g string, n int, v decimal(19,4)")
-    out = ordered_prefix(df, "g", "n", value="v", partitions=16).collect()
+    out = ordered_prefix(df, "g", "n", value="v").collect()
     expected = {}
     for g in {r[0] for r in rows}:
         acc = Decimal(0)
@@ -25,7 +25,9 @@ def test_rank_and_running_sum_match_brute_force_with_a_hot_group(spark):
     assert got == expected
 
 
-def test_plan_broadcasts_only_the_offsets(spark):
-    df = spark.range(1000).selectExpr("cast(id % 3 as string) as g", "cast(id as int) as n")
-    plan = ordered_prefix(df, "g", "n", partitions=4)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+def test_running_sum_begins_with_the_start_value(spark):
+    df = spark.createDataFrame([("A", 1, Decimal(5)), ("A", 9000, Decimal(-2)), ("B", 1, Decimal(1))],
+                               "g string, n int, v decimal(19,4)")
+    start = spark.createDataFrame([("A", Decimal(100))], "g string, start decimal(19,4)")
+    out = ordered_prefix(df, "g", "n", value="v", start=start).collect()
+    assert {(r["g"], r["n"]): r["running"] for r in out} == {("A", 1): 105, ("A", 9000): 103}
