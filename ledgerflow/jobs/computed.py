@@ -191,6 +191,11 @@ def render_documents(spark: SparkSession, folder: str) -> DataFrame:
     return Reporting(read_feed(spark, folder)).documents()
 
 
+def account_year_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One audit document per account, currency and year, covering all its loaded statements."""
+    return Reporting(read_feed(spark, folder)).account_year_documents()
+
+
 def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     r = Reporting(read_feed(spark, folder))
     return reports.balance_reconciliation(r.enriched.select("statement_no", "opening_balance", "closing_balance"),

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ledgerflow.operators import documents, reports, sections
+from ledgerflow.operators import documents, reports, sections, yearly
 from ledgerflow.operators.acceptance import Acceptance, Store
 from ledgerflow.operators.dimensions import load_accounts, load_entities
 from ledgerflow.operators.typing import type_lines
@@ -56,11 +56,14 @@ class Reporting:
             return self.store.totals
         return reports.control_totals(self.store.statements, self.store.lines)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Typed lines that hold those of all enriched statements; one join finds them."""
+        return type_lines(self.feed.lines) if self._store is None else self.store.lines
+
     @cached_property
     def reportable(self) -> DataFrame:
-        # statements with an entity are loaded ones, so a feed's lines need only this one join
-        lines = type_lines(self.feed.lines) if self._store is None else self.store.lines
-        return reports.reportable_lines(lines, self.enriched)
+        return reports.reportable_lines(self.lines, self.enriched)
 
     def headers_view(self) -> DataFrame:
         return reports.headers_view(self.enriched, self.totals)
@@ -77,3 +80,13 @@ class Reporting:
     def documents(self) -> DataFrame:
         heads = documents.document_heads(self.enriched, self.generated_at, self.tns_uri, self.etd_uri)
         return documents.render_documents(heads, sections.line_item_rows(self.reportable), self.control_block())
+
+    def account_year_documents(self) -> DataFrame:
+        """One document per account, currency and year over all its statements."""
+        placed = yearly.placed_statements(self.enriched, self.totals)
+        years = yearly.account_years(placed)
+        heads = documents.document_heads(years, self.generated_at, self.tns_uri, self.etd_uri)
+        items = sections.line_item_rows(yearly.renumbered_lines(self.lines, placed))
+        control = sections.control_block_section(years, years.select("statement_no", *yearly.TOTALS))
+        return (years.select("statement_no", *yearly.YEAR, "statements")
+                .join(documents.render_documents(heads, items, control), "statement_no").drop("statement_no"))

@@ -30,14 +30,15 @@ def statements_with_entity_report(statements: DataFrame, accounts: DataFrame, en
         STMT, "account_no", "entity_id", "name", "tax_office", "tax_id", "registry_id")
 
 
-def reportable_lines(lines: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Lines of the statements in ``enriched``; line columns only.
+def reportable_lines(lines: DataFrame, enriched: DataFrame, *carried: str) -> DataFrame:
+    """Lines of the statements in ``enriched``; line columns and the ``carried`` ones of their statement.
 
     Statements are found by delivery and number, so ``lines`` may be all typed
     lines of a feed and need not be reduced to the loaded ones first.
     """
-    return lines.join(enriched.select("delivery_id", STMT), ["delivery_id", STMT], "left_semi").select(
-        STMT, "line_no", "op_date", "amount", "balance_after", "counterparty", "description")
+    how = "inner" if carried else "left_semi"
+    return lines.join(enriched.select("delivery_id", STMT, *carried), ["delivery_id", STMT], how).select(
+        STMT, "line_no", "op_date", "amount", "balance_after", "counterparty", "description", *carried)
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
