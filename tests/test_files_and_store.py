@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.acceptance import Acceptance
 from ledgerflow.plans import loads
-from ledgerflow.plans.imports import import_headers, import_lines_and_load
+from ledgerflow.plans.imports import import_corrected, import_headers, import_lines_and_load
 from ledgerflow.plans.store import StatementStore
 from ledgerflow.schemas import HEADER_COLUMNS, LINE_COLUMNS
 from ledgerflow.sources.files import read_header_files, split_feed
@@ -153,3 +153,19 @@ def test_an_empty_dimension_is_filled_later(spark, scratch):
     f = feed(spark, [header(1, "D1")], [line(1, "D1")])
     assert loads.load_currencies(spark, f.with_tables(currencies=f.currencies.limit(0)), scratch).count() == 0
     assert {r["code"] for r in loads.load_currencies(spark, f, scratch).collect()} == {"PLN", "EUR", "DOP", "INR"}
+
+
+def test_stopped_deliveries_are_imported_again_once_corrected(spark, scratch):
+    headers, lines, deliveries = _small(spark)
+    f = feed(spark, headers, lines, deliveries=deliveries)
+    args = (spark, f"{scratch}/inbox", f, f"{scratch}/store")
+    _files(f"{scratch}/inbox", headers, lines, deliveries)
+    import_lines_and_load(*args, archive_dir=f"{scratch}/archive")
+    # the sender mends S2's currency and adds a statement that another delivery has loaded; delivery 4 stays empty
+    _files(f"{scratch}/inbox", [header(2, "S2"), header(2, "S3")], [line(2, "S2"), line(2, "S3")], deliveries[1:2])
+    state = lambda: sorted(map(tuple, import_corrected(*args, archive_dir=f"{scratch}/archive").collect()))
+    assert state() == [(1, None, None, 1, 1, False), (2, "V6", None, 1, 1, False), (3, None, None, 1, 1, False),
+                       (4, "V1", "V1", 0, 0, True)]
+    assert [row[2:] for row in state()] == [(None, 1, 1, False)] * 3 + [("V1", 0, 0, True)]
+    held = StatementStore(spark, f"{scratch}/store").statements().collect()
+    assert sorted((r["statement_no"], r["delivery_id"]) for r in held) == [("S1", 1), ("S2", 2), ("S3", 3)]
