@@ -23,6 +23,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -113,26 +114,26 @@ class PieceEncoder:
         It may not when, at some moment of merging the two, the part at the end
         of the one and the part at the start of the other would merge first.
         """
-        known = self.adjacent.get((last, piece))
-        if known is None:
-            if len(self.adjacent) >= 2 * KEPT_CHUNKS:
-                self.adjacent.clear()
-            if not last or SPACE * 2 in last + piece:  # runs of spaces have equal ranks
-                known = self.merged(last + piece) == [p for p in (last, piece) if p]
-            else:
-                known = not any(
-                    max(born, since) < min(gone, until)
-                    and (rank := -self.scores.get(end + start, -math.inf)) < gone and rank <= until
-                    for end, born, gone in self._edges(last)[1] for start, since, until in self._edges(piece)[0])
-            self.adjacent[last, piece] = known
-        return known
+        if len(self.adjacent) >= 2 * KEPT_CHUNKS:
+            self.adjacent.clear()
+        if not last or SPACE * 2 in last + piece:  # runs of spaces have equal ranks
+            fits = self.merged(last + piece) == [p for p in (last, piece) if p]
+        else:
+            fits = not any(
+                max(born, since) < min(gone, until)
+                and (rank := -self.scores.get(end + start, -math.inf)) < gone and rank <= until
+                for end, born, gone in self._edges(last)[1] for start, since, until in self._edges(piece)[0])
+        self.adjacent[last, piece] = fits
+        return fits
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
         table: list[str | None] = [""] + [None] * len(chunk)
-        for end, (size, piece) in self.automaton.iter(chunk):
-            last = table[end + 1 - size]
-            if last is not None and table[end + 1] is None and self._fits(last, piece):
-                table[end + 1] = piece
+        adjacent = self.adjacent
+        for at, (size, piece) in self.automaton.iter(chunk):
+            if table[at + 1] is None and (last := table[at + 1 - size]) is not None:
+                fits = adjacent.get((last, piece))
+                if fits or fits is None and self._fits(last, piece):
+                    table[at + 1] = piece
         if table[-1] is None or None in table:
             return self._with_unknown(chunk)
         ids, at = [], len(chunk)
@@ -159,18 +160,17 @@ class PieceEncoder:
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        ids: list[int] = []
-        kept = self.kept
-        for chunk in self.chunks(SPACE + text.replace(" ", SPACE)):
-            found = kept.get(chunk)
-            if found is None:
-                found = self.older.get(chunk) or self._chunk(chunk)
-                if len(chunk) <= 64:
-                    if len(kept) >= KEPT_CHUNKS:
-                        self.older, self.kept = kept, {}
-                        kept = self.kept
-                    kept[chunk] = found
-            ids += found
+        if len(self.kept) >= KEPT_CHUNKS:
+            self.older, self.kept = self.kept, {}
+        kept, older = self.kept, self.older
+        chunks = self.chunks(SPACE + text.replace(" ", SPACE))
+        new = set(chunks).difference(kept)
+        for chunk in new:
+            kept[chunk] = older.get(chunk) or self._chunk(chunk)
+        ids = [*chain.from_iterable(map(kept.__getitem__, chunks))]
+        for chunk in new:
+            if len(chunk) > 64:
+                del kept[chunk]
         return ids
 
     def decode(self, ids: list[int]) -> str:
