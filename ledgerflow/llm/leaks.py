@@ -4,11 +4,12 @@
    holds their hashes and travels with the tasks, however many items there are.
 2. One pass over the documents keeps the passages around words where seeds may
    begin.
-3. The seeds join the passages to test items.  Of each item only the rarer half
-   of its seeds counts, by the number of passages that hold them, so everyday
-   phrases start no comparison while a widely copied item still has its seeds.
+3. The seeds join the passages to test items.  Every pair that shares a seed is
+   compared, however many other passages hold that seed.
 4. Smith-Waterman alignment of the item's words with the passage's scores each
-   pair: +2 for an equal word, -1 for another or a missing one.
+   pair: +2 for an equal word, -1 for another or a missing one.  Pairs that
+   can't reach the wanted score with the words they share, as those that share
+   an everyday phrase, are left out before.
 
 An item counts as leaked when the score reaches a share of what the whole item
 would score.  Words are runs of letters and digits, in lower case for a-z.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.frames import written
@@ -126,6 +127,12 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def highest_score(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that ``align`` can't exceed: all words of ``item`` that ``passage`` has, in any order, count as equal."""
+    sums = np.cumsum(np.append(0, np.where(np.isin(item, passage), MATCH, -MISS)))
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, share: float = 0.5, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """One row per document and test item it holds: ``doc_id, item_id, similarity, word_end``.
@@ -143,18 +150,16 @@ def leaked_items(docs: DataFrame, items: DataFrame, share: float = 0.5, key: str
     passages = written(_passages(docs, _filter(seeds, bits), bits, sorted(facts[2]), int(facts[0]), key, text),
                        "passages")
     hits = passages.select("doc_id", "start", F.explode(F.array_distinct("seeds")).alias("seed")).join(seeds, "seed")
-    spread = hits.groupBy("item_id", "seed").count()
-    rare = (spread.withColumn("rank", F.percent_rank().over(Window.partitionBy("item_id").orderBy("count")))
-            .where("rank <= 0.5").select("item_id", "seed"))
-    pairs = hits.join(rare, ["item_id", "seed"]).select("doc_id", "start", "item_id").distinct()
+    pairs = hits.select("doc_id", "start", "item_id").distinct()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for start, passage, item in zip(*(batch.column(i) for i in (2, 3, 4)), strict=True):
-                wanted = item.values.to_numpy()
-                best, end = align(wanted, passage.values.to_numpy())
-                found.append((best / (MATCH * len(wanted)), start.as_py() + end))
+                wanted, there = item.values.to_numpy(), passage.values.to_numpy()
+                full = MATCH * len(wanted)
+                best, end = align(wanted, there) if highest_score(wanted, there) / full >= share else (0, 0)
+                found.append((best / full, start.as_py() + end))
             value, end = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(value, pa.float64()),
                                               pa.array(end, pa.int64())],

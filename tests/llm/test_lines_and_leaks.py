@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from ledgerflow.llm.leaks import align, leaked_items
+from ledgerflow.llm.leaks import align, highest_score, leaked_items
 from ledgerflow.llm.lines import aligned, without_repeats
 
 DOC = "doc_id long, text string, starts string, seed long"
@@ -28,7 +28,7 @@ def test_alignment_equals_the_textbook_table():
             for j, y in enumerate(b, 1):
                 table[i][j] = max(0, table[i - 1][j - 1] + (2 if x == y else -1), table[i - 1][j] - 1,
                                   table[i][j - 1] - 1)
-        assert align(np.array(a), np.array(b))[0] == max(map(max, table))
+        assert align(np.array(a), np.array(b))[0] == max(map(max, table)) <= highest_score(np.array(a), np.array(b))
 
 
 def test_repeated_passages_go_from_later_documents(spark):
@@ -69,3 +69,15 @@ def test_copied_and_edited_items_are_found(spark):
         [(i, i) for i in range(12)] + [(52, 0), (52, 1), (53, 92), (53, 93)])
     assert all(r.similarity == 1 for r in found if r.doc_id < 6)
     assert leaked_items(docs, bench.limit(0)).count() == 0 == leaked_items(docs.limit(0), bench).count()
+
+
+def test_exact_copies_do_not_hide_edited_ones(spark):
+    rng = random.Random(7)
+    item, other = prose(rng, 40), prose(rng, 40)
+    edited = [w if k % 7 else f"e{k}" for k, w in enumerate(item)]
+    rows = [(1, item), *((i, edited) for i in range(2, 30)), (30, other), (31, [w if k % 7 else "e" for k, w in enumerate(other)])]
+    docs = spark.createDataFrame([(i, " ".join(prose(rng, 30) + w + prose(rng, 30))) for i, w in rows],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(other))], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in leaked_items(docs, bench).collect()) == [
+        *((i, 0) for i in range(1, 30)), (30, 1), (31, 1)]
