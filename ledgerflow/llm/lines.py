@@ -10,8 +10,10 @@ document, so a passage is found wherever it begins inside a line.
    passage in a million documents makes a million pairs and not their square.
 2. The two documents are aligned with patience diff: lines that occur once in
    both are anchors, in their longest common order, and grow over equal lines.
-3. Aligned common blocks of at least ``min_words`` words are deleted from the
-   document with the larger id.  The first copy always stays.
+3. Lines that the diff leaves, as those of moved or doubled passages, are looked
+   up in the whole other document by the shortest runs of ``min_words`` words.
+4. Common blocks of at least ``min_words`` words are deleted from the document
+   with the larger id.  The first copy always stays.
 
 Lines are compared by their words, with A-Z as a-z.  Null texts stay null; a
 text that is deleted wholly becomes empty.  Repeated ids count as one document
@@ -141,6 +143,35 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def runs(lines: np.ndarray, sizes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of the shortest run of at least ``min_words`` words from each line on."""
+    total = np.cumsum(np.append(0, sizes))
+    end = np.searchsorted(total, total[:-1] + min_words)
+    start = np.flatnonzero(end <= len(lines))
+    end = end[start]
+    powers = powers_of_base(len(lines) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(lines.view(np.uint64) * powers[0][:-1]))
+    return mixed((sums[end] - sums[start]) * powers[1][start]), start, end
+
+
+def held(own: np.ndarray, sizes: np.ndarray, other: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Ranges of ``own`` made of blocks of at least ``min_words`` words that ``other`` holds, anywhere in it."""
+    total, found = np.cumsum(np.append(0, sizes)), np.zeros(len(own), bool)
+    for start, end in aligned(own.tolist(), other.tolist()):
+        if total[end] - total[start] >= min_words:
+            found[start:end] = True
+    if not found.all():
+        known = dict(zip(own.tolist(), sizes.tolist(), strict=True))
+        other_sizes = np.array([known.get(line, min_words) for line in other.tolist()], np.int64)
+        for step in (1, -1):  # each line of a common block is in a run from its start or back from its end
+            hashes, starts, ends = runs(own[::step], sizes[::step], min_words)
+            there = np.isin(hashes, runs(other[::step], other_sizes[::step], min_words)[0])
+            for start, end in zip(starts[there], ends[there], strict=True):
+                found[::step][start:end] = True
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], found, [0]]))).tolist()
+    return [*zip(edges[::2], edges[1::2], strict=True)]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 25, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, starts, ends)``: byte ranges of each document that an earlier one holds too."""
     cut = written(cut_lines(docs, key, text), "lines")
@@ -156,12 +187,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, key: str = "doc_id",
         for batch in batches:
             out: tuple[list, list, list] = [], [], []
             for doc_id, own, sizes, ends, other in zip(batch.column(0).to_pylist(), *batch.columns[1:], strict=True):
-                total, last = np.cumsum([0, *sizes.values.to_numpy()]), [0, *ends.values.to_numpy()]
-                for start, end in aligned(own.values.to_pylist(), other.values.to_pylist()):
-                    if total[end] - total[start] >= min_words:
-                        out[0].append(doc_id)
-                        out[1].append(last[start])
-                        out[2].append(last[end])
+                last = [0, *ends.values.to_numpy()]
+                for start, end in held(*(x.values.to_numpy() for x in (own, sizes, other)), min_words):
+                    out[0].append(doc_id)
+                    out[1].append(last[start])
+                    out[2].append(last[end])
             yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()),
                                               pa.array(out[2], pa.int32())], names=["doc_id", "start", "end"])
 

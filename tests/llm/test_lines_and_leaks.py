@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from ledgerflow.llm.leaks import align, highest_score, leaked_items
-from ledgerflow.llm.lines import aligned, without_repeats
+from ledgerflow.llm.lines import aligned, held, without_repeats
 
 DOC = "doc_id long, text string, starts string, seed long"
 
@@ -81,3 +81,32 @@ def test_exact_copies_do_not_hide_edited_ones(spark):
     bench = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(other))], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in leaked_items(docs, bench).collect()) == [
         *((i, 0) for i in range(1, 30)), (30, 1), (31, 1)]
+
+
+def test_blocks_are_found_wherever_the_other_document_has_them():
+    rng = random.Random(8)
+    for _ in range(300):
+        own, other = (np.array([rng.randrange(6) for _ in range(rng.randrange(1, 14))]) for _ in range(2))
+        sizes = own + 1
+        wanted = set()
+        for start in range(len(own)):
+            for end in range(start + 1, len(own) + 1):
+                there = any((other[at:at + end - start] == own[start:end]).all()
+                            for at in range(len(other) - (end - start) + 1))
+                if there and sizes[start:end].sum() >= 8:
+                    wanted.update(range(start, end))
+        assert {i for a, b in held(own, sizes, other, 8) for i in range(a, b)} == wanted
+
+
+def test_doubled_and_moved_passages_go(spark):
+    rng = random.Random(9)
+    p, q, twice, again = (prose(rng, 80) for _ in range(4))
+    new = lambda: prose(rng, 30)
+    texts = [new() + p + new() + q + new(), new() + q + new() + p + new(),
+             new() + twice + new() + twice + new(), new() + twice + new(),
+             new() + again + new(), new() + again + new() + again + new()]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in without_repeats(docs).collect()}
+    assert all(left[i] == texts[i] for i in (0, 2, 4))
+    assert len({*left[1]} & {*p}) <= 20 and len({*left[1]} & {*q}) <= 20
+    assert len({*left[3]} & {*twice}) <= 20 and sum(w in again for w in left[5]) <= 40
