@@ -4,10 +4,10 @@ Lines are the text's own lines, cut further behind words whose hash is smaller
 than those of the words around them.  The same words are cut alike in every
 document, so a passage is found wherever it begins inside a line.
 
-1. Every two neighbouring lines have a common hash, which is rare unless a
-   passage repeats.  Each document is paired with the first document that
-   holds such a hash, if they share enough words for a block this way.  So a
-   passage in a million documents makes a million pairs and not their square.
+1. From each line on, the shortest run of lines with ``min_words`` words has a
+   hash.  Each document is paired with the first document that holds such a
+   run, which is long enough to be deleted.  So a passage in a million
+   documents makes a million pairs and not their square.
 2. The two documents are aligned with patience diff: lines that occur once in
    both are anchors, in their longest common order, and grow over equal lines.
 3. Lines that the diff leaves, as those of moved or doubled passages, are looked
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow.llm.frames import split_by_ids, written
-from ledgerflow.llm.text import as_long, lists, mixed, ngrams, powers_of_base, slices, words
+from ledgerflow.llm.text import as_long, lists, mixed, powers_of_base, slices, words
 
 NEAR = 3  # a cut's hash is the smallest of so many words on both sides
 LINE_END = 0x0A
@@ -76,23 +76,18 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return hashes, last - start + 1, found.ends[last] - offsets[doc[last]], counts
 
 
-def _seeds(cut: DataFrame) -> DataFrame:
-    """``(seed, doc_id, words)``: hash and words of every two neighbouring lines, once a document."""
+def _seeds(cut: DataFrame, min_words: int) -> DataFrame:
+    """``(seed, doc_id)``: hashes of the shortest runs of ``min_words`` words, once a document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
-            for lines, size in zip(batch.column(1), batch.column(2), strict=True):
-                own, first = np.unique(ngrams(lines.values.to_numpy().view(np.uint64), 2), return_index=True)
-                size = size.values.to_numpy()
-                found.append(own)
-                sizes.append((size[:-1] + size[1:])[first])
+            found = [np.unique(runs(lines.values.to_numpy(), sizes.values.to_numpy(), min_words)[0])
+                     for lines, sizes in zip(batch.column(1), batch.column(2), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(as_long(np.concatenate(found))),
-                 pa.array(np.repeat(batch.column(0).to_numpy(), [len(f) for f in found[1:]])),
-                 pa.array(np.concatenate(sizes))], names=["seed", "doc_id", "words"])
+                [pa.array(as_long(np.concatenate([*found, np.zeros(0, np.uint64)]))),
+                 pa.array(np.repeat(batch.column(0).to_numpy(), [len(f) for f in found]))], names=["seed", "doc_id"])
 
-    return cut.where("doc_id is not null and size(lines) > 1").select("doc_id", "lines", "sizes").mapInArrow(
-        run, "seed long, doc_id long, words int")
+    return cut.where("doc_id is not null and size(lines) > 0").select("doc_id", "lines", "sizes").mapInArrow(
+        run, "seed long, doc_id long")
 
 
 def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -175,12 +170,9 @@ def held(own: np.ndarray, sizes: np.ndarray, other: np.ndarray, min_words: int)
 def repeated_passages(docs: DataFrame, min_words: int = 25, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, starts, ends)``: byte ranges of each document that an earlier one holds too."""
     cut = written(cut_lines(docs, key, text), "lines")
-    seeds = _seeds(cut)
+    seeds = _seeds(cut, min_words)
     firsts = seeds.groupBy("seed").agg(F.min("doc_id").alias("earlier"))
-    pairs = (seeds.join(firsts, "seed").where("earlier < doc_id")
-             .groupBy("doc_id", "earlier").agg(F.sum("words").alias("words"))
-             .where(F.col("words") >= min_words).select("doc_id", "earlier"))
-    pairs = written(pairs, "pairs")
+    pairs = written(seeds.join(firsts, "seed").where("earlier < doc_id").select("doc_id", "earlier").distinct(), "pairs")
     cut, _ = split_by_ids(cut, F.col("doc_id"), pairs.select("doc_id").union(pairs.select("earlier")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,3 +110,12 @@ def test_doubled_and_moved_passages_go(spark):
     assert all(left[i] == texts[i] for i in (0, 2, 4))
     assert len({*left[1]} & {*p}) <= 20 and len({*left[1]} & {*q}) <= 20
     assert len({*left[3]} & {*twice}) <= 20 and sum(w in again for w in left[5]) <= 40
+
+
+def test_passages_of_lines_that_others_hold_in_pairs_go(spark):
+    rng = random.Random(10)
+    line = [" ".join(prose(rng, 12)) for _ in range(5)]
+    texts = [*("\n".join(line[i:i + 2]) for i in range(4)), "\n".join(line), "\n".join(line)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in without_repeats(docs).collect()}
+    assert [left[i] for i in range(5)] == texts[:5] and left[5] == ""
