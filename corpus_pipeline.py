@@ -28,9 +28,17 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    first = similar.linked(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the lowest id of every group of near duplicates.
+
+    Ids may be missing or repeat, so rows are told apart by a key of their own;
+    it is written, as it could change if it were computed again.
+    """
+    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = similar.linked(rows, key="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (groups.join(rows.select("row_key", "doc_id"), "row_key")
+             .groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key")))
+    return rows.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
