@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (fluency, leaks, lines, pieces, quality, rollups, shards, similar, topk)
-from ledgerflow.llm.frames import documents
+from ledgerflow.llm.frames import documents, written
 from ledgerflow.session import new_work_dir
 
 SHARDS = 40
@@ -56,12 +56,35 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
 
 
+def token_changes(counted: DataFrame) -> dict[str, DataFrame]:
+    """A history of changes that ends with the documents of ``counted``, as named batches.
+
+    A quarter of the documents arrives half as long and is revised, another one
+    is deleted and comes back, and one arrives late.
+    """
+    part, tokens = F.col("tokens") % 4, F.col("tokens")
+    draft, group = F.floor(tokens / 2), rollups.GROUP
+    insert, none = F.lit("insert").alias("change"), F.lit(None).cast("long").alias("old_tokens")
+    return {
+        "arrived": counted.where(part < 3).select(
+            *group, insert, F.when(part == 1, draft).otherwise(tokens).alias("tokens"), none),
+        "changed": counted.where(part > 0).select(
+            *group, F.when(part == 1, "revise").when(part == 2, "delete").otherwise("insert").alias("change"), "tokens",
+            F.when(part == 1, draft).when(part == 2, tokens).alias("old_tokens")),
+        "returned": counted.where(part == 2).select(*group, insert, "tokens", none),
+    }
+
+
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, committed as one batch of inserts."""
-    counted = rollups.token_counts(documents(spark, folder), tokenizer_model(), "piece_bpe_32k")
-    changes = counted.withColumn("change", F.lit("insert")).withColumn("old_tokens", F.lit(None).cast("long"))
+    """Documents and tokens by source, language and tokenizer version, after a history of changes.
+
+    One batch is committed again, as after a lost reply, and must not count twice.
+    """
+    counted = written(rollups.token_counts(documents(spark, folder), tokenizer_model(), "piece_bpe_32k"), "token-counts")
     totals = rollups.TokenTotals(spark, new_work_dir(spark, "token-totals"))
-    totals.commit("documents", rollups.deltas(changes))
+    batches = token_changes(counted)
+    for name in ("arrived", "changed", "changed", "returned"):
+        totals.commit(name, rollups.deltas(batches[name]))
     return totals.totals()
 
 

@@ -54,6 +54,25 @@ def test_totals_follow_the_changes_and_ignore_repeats(spark, scratch):
         ("a", "v1"): (2, 17), (None, "v1"): (1, 3), ("a", "v2"): (1, 9)}
 
 
+def test_totals_after_a_history_of_changes_equal_a_direct_count(spark, scratch, monkeypatch):
+    rows = [(("a", "b", None)[i % 3], "en", "word " * (i % 11)) for i in range(60)] + [("c", None, None)]
+    spark.createDataFrame(rows, "source string, lang string, text string").write.parquet(f"{scratch}/documents.parquet")
+    commit, commits = rollups.TokenTotals.commit, []
+
+    def watched(self, name, signed):
+        commits.append((commit(self, name, signed), signed.agg({"docs": "min"}).first()[0]))
+        return commits[-1][0]
+
+    monkeypatch.setattr(rollups.TokenTotals, "commit", watched)
+    found = {(r.source, r.lang): (r.docs, r.tokens) for r in jobs.token_totals(spark, scratch).collect()}
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    docs, tokens = Counter(r[:2] for r in rows), Counter()
+    for source, lang, text in rows:
+        tokens[source, lang] += len(library.encode(text or ""))
+    assert found == {group: (docs[group], tokens[group]) for group in docs}
+    assert [new for new, _ in commits] == [True, True, False, True] and min(n for _, n in commits) < 0
+
+
 def test_half_written_versions_do_not_count(spark, scratch):
     kind = "source string, lang string, tokenizer string, docs long, tokens long"
     totals = rollups.TokenTotals(spark, scratch)
