@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (fluency, leaks, lines, pieces, quality, rollups, shards, similar, topk)
+from ledgerflow.llm import (fluency, leaks, lines, phrases, pieces, quality, rollups, shards, similar, topk, toxicity,
+                            whitening)
 from ledgerflow.llm.frames import documents, written
 from ledgerflow.session import new_work_dir
 
 SHARDS = 40
 KEPT_FROM = 0.3  # quality score
+TOXIC_FROM = 0.5
 
 
 def tokenizer_model() -> str:
@@ -110,3 +112,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors with the highest inner product, for every hundredth vector."""
     vectors = table(spark, folder, "embeddings").select("vec_id", topk.quantized(F.col("embedding")).alias("vector"))
     return topk.top_k(vectors.where("vec_id % 100 = 0"), vectors, 10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 directions in which the distinct ones vary most, uncorrelated and of equal variance."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", whitening.whole_steps(F.col("embedding")).alias("x"))
+    return whitening.whitened(vectors).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose parts belong together most."""
+    return phrases.collocations(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is toxic, with disguised insults read as what they mean."""
+    docs = documents(spark, folder)
+    scorer = toxicity.fitted(docs, table(spark, folder, "labels"), learnable())
+    return toxicity.scored(docs, scorer).select(
+        "doc_id", (~learnable()).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
