@@ -104,15 +104,25 @@ def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(joined)).cast(pa.string())
 
 
+def _sent(bitmap: np.ndarray) -> bytes:
+    """A bitmap as tasks receive it: mostly empty ones shrink to little more than their bits."""
+    return pa.compress(bitmap.tobytes(), codec="zstd", asbytes=True)
+
+
+def _received(sent: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(sent, decompressed_size=BITS // 8, codec="zstd"), np.uint8)
+
+
 def _candidates(docs: DataFrame, before: np.ndarray | None, known: np.ndarray) -> DataFrame:
     """``(lang, phrase, seen)``: counts of the candidates by ``known`` that were none by ``before``.
 
     The first pass (no ``before``) also counts every single word, and the empty phrase once a word.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((before, known))
+    first_pass = before is None
+    shared = docs.sparkSession.sparkContext.broadcast((None if first_pass else _sent(before), _sent(known)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, known = shared.value
+        before, known = (sent and _received(sent) for sent in shared.value)
         for batch in batches:
             for part, data, offsets in slices(batch):
                 found = words(data, offsets, WORD)
@@ -128,12 +138,12 @@ def _candidates(docs: DataFrame, before: np.ndarray | None, known: np.ndarray) -
                 place = np.cumsum(keep)
                 plain, starts, ends = plain[keep], place[found.starts] - 1, place[found.ends - 1]
                 codes = _codes(found.hashes, 1, seed)
-                picked = [(codes, np.arange(len(codes)), 1)] if before is None else []
+                picked = [(codes, np.arange(len(codes)), 1)] if first_pass else []
                 for size in range(2, LONGEST + 1):
                     last = max(0, len(found.hashes) - size + 1)
                     both = lambda bitmap: (has := _has(bitmap, codes))[:last] & has[1:last + 1]
                     wanted = both(known) & (piece[:last] == piece[size - 1:])
-                    if before is not None:
+                    if not first_pass:
                         wanted &= ~both(before)
                     codes = _codes(found.hashes, size, seed)
                     at = np.flatnonzero(wanted)
@@ -144,7 +154,7 @@ def _candidates(docs: DataFrame, before: np.ndarray | None, known: np.ndarray) -
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(names, pa.string()).take(pa.array(lang[at])), _texts(plain, starts[at], ends[at + size - 1]),
                          pa.array(seen)], names=["lang", "phrase", "seen"])
-                if before is None:
+                if first_pass:
                     total = np.bincount(lang, minlength=len(names))
                     yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([""] * len(names)),
                                                       pa.array(total)], names=["lang", "phrase", "seen"])
