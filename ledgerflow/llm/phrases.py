@@ -9,9 +9,11 @@ and the candidates that turn out rare are the negative border.
 3. If phrases of the border are frequent after all, longer ones become
    candidates: further passes count these too, until no pass finds any more.
 
-So the sample only saves work; the result is exact whatever it holds.  What is
-known to be frequent travels as a bitmap of ``BITS`` bits.  It may take some
-phrases for frequent that are not, which costs their counting and nothing else.
+So the sample only saves work; the result is exact whatever it holds.  These
+passes count 64-bit codes of phrases, and a last one the texts of those that are
+frequent.  What is known to be frequent travels as a bitmap of ``BITS`` bits.  It
+may take some phrases for frequent that are not, which costs their counting and
+nothing else.
 
 Texts are split into pieces at ``. , ; : ! ?`` and line ends, and pieces into
 words at blanks and tabs; A-Z count as a-z.  Every language is mined by itself
@@ -31,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.frames import written
-from ledgerflow.llm.text import LOWER, MIX, mixed, slices, words
+from ledgerflow.llm.text import LOWER, MIX, Words, as_long, mixed, slices, words
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -41,6 +43,7 @@ LONGEST = 4
 BITS = 1 << 27
 SAMPLE = 0.2
 TOP_PARTS = 64
+TEXT_BYTES = 1 << 20  # of phrases turned into strings at once
 
 # What ``collocations`` computes, stated for DuckDB over a table ``documents(text, lang)``.
 COLLOCATIONS_SQL = r"""
@@ -75,12 +78,12 @@ QUALIFY rank <= 2000
 
 
 def _codes(hashes: np.ndarray, size: int, lang: np.ndarray) -> np.ndarray:
-    """Hash of the ``size`` words from each word on, together with their language."""
+    """Code of the ``size`` words from each word on: a hash that covers their language, and their number in the last bits."""
     last = max(0, len(hashes) - size + 1)
     total = np.zeros(last, np.uint64)
     for j in range(size):
         total = total * MIX + hashes[j:last + j]
-    return mixed(total + lang[:last])
+    return mixed(total + lang[:last]) >> np.uint64(2) << np.uint64(2) | np.uint64(size - 1)
 
 
 def _languages(column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -91,17 +94,21 @@ def _languages(column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return names, index, np.array(hashes, np.uint64)[index] if names else np.zeros(0, np.uint64)
 
 
-def _has(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    at = codes & np.uint64(BITS - 1)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+def _bitmap(codes: DataFrame) -> np.ndarray:
+    """One bit for every code."""
+    bit = F.shiftrightunsigned("code", 2).bitwiseAND(BITS - 1) + 1  # Spark numbers the bits of a bitmap from 1
+    rows = codes.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros(BITS // 8, np.uint8)
+    for row in rows.toLocalIterator():
+        part = np.frombuffer(row["bits"], np.uint8)
+        out[(row["row"] - 1) * len(part):row["row"] * len(part)] = part
+    return out
 
 
-def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The given byte ranges as strings."""
-    sizes = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    joined = data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
-    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(joined)).cast(pa.string())
+def _has(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    at = codes >> np.uint64(2) & np.uint64(BITS - 1)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def _sent(bitmap: np.ndarray) -> bytes:
@@ -113,92 +120,110 @@ def _received(sent: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(sent, decompressed_size=BITS // 8, codec="zstd"), np.uint8)
 
 
+def _phrases(data: np.ndarray, found: Words, seed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size: the codes of the words from every word on, and which of them are in one piece."""
+    text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+    piece = (np.cumsum(BREAKS[data], dtype=np.int32)[found.starts] if len(data) else 0) + text
+    for size in range(1, LONGEST + 1):
+        last = max(0, len(piece) - size + 1)
+        yield _codes(found.hashes, size, seed), piece[:last] == piece[size - 1:]
+
+
 def _candidates(docs: DataFrame, before: np.ndarray | None, known: np.ndarray) -> DataFrame:
-    """``(lang, phrase, seen)``: counts of the candidates by ``known`` that were none by ``before``.
+    """``(code, seen)``: counts of the candidates by ``known`` that were none by ``before``.
 
-    The first pass (no ``before``) also counts every single word, and the empty phrase once a word.
+    The first pass (no ``before``) also counts every single word.
     """
     first_pass = before is None
     shared = docs.sparkSession.sparkContext.broadcast((None if first_pass else _sent(before), _sent(known)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, known = (sent and _received(sent) for sent in shared.value)
+        both = lambda bitmap, codes: (has := _has(bitmap, codes))[:-1] & has[1:]
         for batch in batches:
             for part, data, offsets in slices(batch):
                 found = words(data, offsets, WORD)
-                names, lang_of, lang_hash = _languages(part.column(0))
-                count = np.diff(found.first)
-                lang, seed = np.repeat(lang_of, count), np.repeat(lang_hash, count)
-                piece = np.cumsum(BREAKS[data])[found.starts] + np.repeat(np.arange(len(count)), count) if len(data) else lang
-                # the texts with one blank between words, in which a phrase is one range of bytes
-                plain = LOWER[data]
-                plain[~WORD[data]] = 0x20
-                keep = WORD[data]
-                keep[1:] |= WORD[data[:-1]]
-                place = np.cumsum(keep)
-                plain, starts, ends = plain[keep], place[found.starts] - 1, place[found.ends - 1]
-                codes = _codes(found.hashes, 1, seed)
-                picked = [(codes, np.arange(len(codes)), 1)] if first_pass else []
-                for size in range(2, LONGEST + 1):
-                    last = max(0, len(found.hashes) - size + 1)
-                    both = lambda bitmap: (has := _has(bitmap, codes))[:last] & has[1:last + 1]
-                    wanted = both(known) & (piece[:last] == piece[size - 1:])
-                    if not first_pass:
-                        wanted &= ~both(before)
-                    codes = _codes(found.hashes, size, seed)
-                    at = np.flatnonzero(wanted)
-                    picked.append((codes[at], at, size))
-                for codes, at, size in picked:
-                    _, first, seen = np.unique(codes, return_index=True, return_counts=True)
-                    at = at[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(names, pa.string()).take(pa.array(lang[at])), _texts(plain, starts[at], ends[at + size - 1]),
-                         pa.array(seen)], names=["lang", "phrase", "seen"])
-                if first_pass:
-                    total = np.bincount(lang, minlength=len(names))
-                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([""] * len(names)),
-                                                      pa.array(total)], names=["lang", "phrase", "seen"])
+                seed = np.repeat(_languages(part.column(0))[2], np.diff(found.first))
+                shorter = None
+                for codes, whole in _phrases(data, found, seed):
+                    if shorter is None:
+                        wanted = np.full(len(codes), first_pass)
+                    elif len(codes):
+                        wanted = whole & both(known, shorter)
+                        if not first_pass:
+                            wanted &= ~both(before, shorter)
+                    else:
+                        break
+                    shorter = codes
+                    own, seen = np.unique(codes[wanted], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(as_long(own)), pa.array(seen)], names=["code", "seen"])
+
+    return docs.select("lang", "text").mapInArrow(run, "code long, seen long")
+
+
+def frequent_codes(docs: DataFrame, least: int, known: np.ndarray | None = None) -> tuple[DataFrame, np.ndarray]:
+    """``(code, seen)`` of every phrase that ``docs(lang, text)`` hold at least ``least`` times.
+
+    Also returns the bitmap of those that can be part of a longer one; ``known`` is such a bitmap and proposes phrases.
+    """
+    before, known, tables = None, np.zeros(BITS // 8, np.uint8) if known is None else known, []
+    while True:
+        counted = _candidates(docs, before, known).groupBy("code").agg(F.sum("seen").alias("seen"))
+        tables.append(written(counted.where(F.col("seen") >= least), "phrase-codes"))
+        after = known | _bitmap(tables[-1].where(F.col("code").bitwiseAND(3) < LONGEST - 1))
+        if np.array_equal(after, known):
+            return reduce(DataFrame.union, tables), known
+        before, known = known, after
+
 
-    return docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, seen long")
+def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[slice, pa.Array]]:
+    """The given byte ranges as strings, some at a time."""
+    group = np.cumsum(ends - starts) // TEXT_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(starts)]
+    for part in map(slice, edges[:-1], edges[1:]):
+        sizes = ends[part] - starts[part]
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        joined = data[np.repeat(starts[part] - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        yield part, pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int64)),
+                                                     pa.py_buffer(joined)).cast(pa.string())
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bits of all phrases that can be part of a longer one."""
+def frequent_phrases(docs: DataFrame, least: int, known: np.ndarray | None = None) -> DataFrame:
+    """``(lang, phrase, seen)`` of every phrase that ``docs(lang, text)`` hold at least ``least`` times.
+
+    Codes find them; their texts are then counted, so two phrases with one code stay apart.
+    The empty phrase stands for all words of a language.
+    """
+    often = _bitmap(frequent_codes(docs, least, known)[0])
+    shared = docs.sparkSession.sparkContext.broadcast(_sent(often))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, columns = _received(shared.value), ["lang", "phrase", "seen"]
         for batch in batches:
-            for part, data, offsets in slices(batch, "phrase"):
+            for part, data, offsets in slices(batch):
                 found = words(data, offsets, WORD)
-                _, _, seed = _languages(part.column(0))
-                count = np.diff(found.first)
-                for size in range(1, LONGEST):
-                    own = np.flatnonzero(count == size)
-                    codes = _codes(found.hashes, size, np.repeat(seed, count))[found.first[own]]
-                    yield pa.RecordBatch.from_arrays([pa.array((codes & np.uint64(BITS - 1)).astype(np.int64))], names=["bit"])
-
-    # Spark numbers the bits of a bitmap from 1 and cuts it into rows of fixed size
-    bit = F.col("bit") + 1
-    rows = (phrases.select("lang", "phrase").mapInArrow(run, "bit long").groupBy(F.bitmap_bucket_number(bit).alias("row"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
-    out = np.zeros(BITS // 8, np.uint8)
-    for row in rows.toLocalIterator():
-        part = np.frombuffer(row["bits"], np.uint8)
-        out[(row["row"] - 1) * len(part):row["row"] * len(part)] = part
-    return out
-
-
-def frequent_phrases(docs: DataFrame, least: int, known: np.ndarray | None = None) -> tuple[DataFrame, np.ndarray]:
-    """``(lang, phrase, seen)`` of every phrase that ``docs(lang, text)`` hold at least ``least`` times, and their bitmap.
+                names, lang, seed = _languages(part.column(0))
+                lang, seed = np.repeat(lang, np.diff(found.first)), np.repeat(seed, np.diff(found.first))
+                names = pa.array(names, pa.string())
+                yield pa.RecordBatch.from_arrays([names, pa.array([""] * len(names)), pa.array(
+                    np.bincount(lang, minlength=len(names)))], names=columns)
+                # the texts with one blank between words, in which a phrase is one range of bytes
+                keep = WORD[data]
+                plain = np.where(keep, LOWER[data], 0x20).astype(np.uint8)
+                keep[1:] |= WORD[data[:-1]]
+                place = np.cumsum(keep, dtype=np.int32)
+                plain, starts, ends = plain[keep], place[found.starts] - 1, place[found.ends - 1]
+                for size, (codes, whole) in enumerate(_phrases(data, found, seed), 1):
+                    at = np.flatnonzero(whole & _has(often, codes))
+                    _, first, seen = np.unique(codes[at], return_index=True, return_counts=True)
+                    at = at[first]
+                    for some, texts in _texts(plain, starts[at], ends[at + size - 1]):
+                        yield pa.RecordBatch.from_arrays(
+                            [names.take(pa.array(lang[at[some]])), texts, pa.array(seen[some])], names=columns)
 
-    The empty phrase stands for all words of a language.  ``known`` proposes phrases.
-    """
-    before, known, tables = None, np.zeros(BITS // 8, np.uint8) if known is None else known, []
-    while True:
-        counted = _candidates(docs, before, known).groupBy("lang", "phrase").agg(F.sum("seen").alias("seen"))
-        tables.append(written(counted.where((F.col("seen") >= least) | (F.col("phrase") == "")), "phrases"))
-        after = known | _bitmap(tables[-1])
-        if np.array_equal(after, known):
-            return reduce(DataFrame.union, tables), known
-        before, known = known, after
+    counted = (docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, seen long")
+               .groupBy("lang", "phrase").agg(F.sum("seen").alias("seen")))
+    return written(counted.where((F.col("seen") >= least) | (F.col("phrase") == "")), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80) -> DataFrame:
@@ -210,8 +235,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
     left out.  ``n`` is the number of words of the language.
     """
     sample = docs.select("lang", "text").sample(SAMPLE, seed=7)
-    _, proposed = frequent_phrases(sample, max(2, int(least * SAMPLE / 2)))
-    every, _ = frequent_phrases(docs, least, proposed)
+    _, proposed = frequent_codes(sample, max(2, int(least * SAMPLE / 2)))
+    every = frequent_phrases(docs, least, proposed)
     split = every.where("phrase <> ''").withColumn("words", F.split("phrase", " ", -1))
     longer = split.where("size(words) > 1").withColumnRenamed("seen", "a")
     part = lambda start, size: F.array_join(F.slice("words", start, size), " ")
