@@ -106,6 +106,12 @@ def export_document_files(spark: SparkSession, folder: str) -> DataFrame:
     return doc_sinks.export_document_files(docs, new_work_dir(spark, "export"))
 
 
+def export_documents_in_pieces(spark: SparkSession, folder: str, block_lines: int = 1000) -> DataFrame:
+    """Every store statement's document as files of at most ``block_lines`` line items; read back."""
+    pieces = Reporting(read_feed(spark, folder)).document_pieces(block_lines)
+    return doc_sinks.export_document_pieces(pieces, new_work_dir(spark, "pieces"))
+
+
 def serve_report_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Write the headers, details and documents that were asked for; return an answer per request."""
     feed = read_feed(spark, folder)

@@ -118,16 +118,17 @@ def store_of(feed: Feed, loaded: DataFrame) -> Store:
 
 
 def blocking_loads(feed: Feed, as_of: str = DEFAULT_AS_OF, already_loaded: DataFrame | None = None,
-                   extra_feed_problems: DataFrame | None = None,
-                   rule_flags: RuleFlags | None = None) -> tuple[DataFrame, DataFrame]:
+                   extra_feed_problems: DataFrame | None = None, rule_flags: RuleFlags | None = None,
+                   verdicts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Blocking mode: ``(verdicts, loaded_keys)``.
 
-    ``verdicts`` has ``(delivery_id, failed_rule)`` for failing deliveries.
+    ``verdicts`` has ``(delivery_id, failed_rule)`` for failing deliveries; it
+    is computed unless the caller already has it.
     A passing delivery loads all its statements, except numbers an earlier
     passing delivery (or an earlier run) already loaded.
     """
     rf = rule_flags or RuleFlags(feed, as_of, extra_feed_problems)
-    verdicts = failed_rule_per_delivery(rf)
+    verdicts = failed_rule_per_delivery(rf) if verdicts is None else verdicts
     cand = rf.facts.where(F.col("header_rows") > 0).select(DLV, STMT).join(verdicts, DLV, "left_anti")
     cand = integrity.with_arrival(cand, feed.deliveries)
     first = _first_per_number(cand, already_loaded)

@@ -10,7 +10,7 @@ from ledgerflow.operators import documents, reports, sections, yearly
 from ledgerflow.operators.acceptance import Acceptance, Store
 from ledgerflow.operators.dimensions import load_accounts, load_entities
 from ledgerflow.operators.typing import type_lines
-from ledgerflow.schemas import DEFAULT_AS_OF, DEFAULT_GENERATED_AT, ETD_URI, TNS_URI
+from ledgerflow.schemas import DEFAULT_AS_OF, DEFAULT_GENERATED_AT, ETD_URI, FILING_PURPOSE, TNS_URI
 from ledgerflow.sources.tables import Feed
 
 
@@ -77,9 +77,17 @@ class Reporting:
     def control_block(self) -> DataFrame:
         return sections.control_block_section(self.enriched, self.totals)
 
-    def documents(self) -> DataFrame:
-        heads = documents.document_heads(self.enriched, self.generated_at, self.tns_uri, self.etd_uri)
-        return documents.render_documents(heads, sections.line_item_rows(self.reportable), self.control_block())
+    def document_heads(self, purpose: str = FILING_PURPOSE) -> DataFrame:
+        return documents.document_heads(self.enriched, self.generated_at, self.tns_uri, self.etd_uri, purpose)
+
+    def documents(self, purpose: str = FILING_PURPOSE) -> DataFrame:
+        return documents.render_documents(self.document_heads(purpose), sections.line_item_rows(self.reportable),
+                                          self.control_block())
+
+    def document_pieces(self, block_lines: int = 1000) -> DataFrame:
+        """The documents cut into ordered pieces, for statements too large for one value."""
+        return documents.document_pieces(self.document_heads(), sections.line_item_rows(self.reportable),
+                                         self.control_block(), block_lines)
 
     def account_year_documents(self) -> DataFrame:
         """One document per account, currency and year over all its statements."""

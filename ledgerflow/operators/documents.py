@@ -18,14 +18,13 @@ no element.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.format import xml_text
 from ledgerflow.operators import sections
-from ledgerflow.schemas import DEFAULT_GENERATED_AT, ETD_URI, TNS_URI
+from ledgerflow.operators.sequence import ordered_prefix
+from ledgerflow.schemas import DEFAULT_GENERATED_AT, ETD_URI, FILING_PURPOSE, TNS_URI
 
 STMT = "statement_no"
 XML_OPTIONS = {"validateName": "false", "indent": ""}
@@ -42,13 +41,13 @@ def _t(name: str):
 
 
 def document_heads(enriched: DataFrame, generated_at: str = DEFAULT_GENERATED_AT, tns_uri: str = TNS_URI,
-                   etd_uri: str = ETD_URI) -> DataFrame:
+                   etd_uri: str = ETD_URI, purpose: str = FILING_PURPOSE) -> DataFrame:
     """``(statement_no, head)``: the opening of each document up to ``Salda``.
 
     One projection over the enriched statements (one row each), with the
     values of the filing header, entity, account and balance sections.
     """
-    h = sections.filing_header_columns(generated_at)
+    h = sections.filing_header_columns(generated_at, purpose)
     i = sections.entity_identity_columns()
     a = sections.entity_address_columns()
     b = sections.balances_columns()
@@ -120,6 +119,29 @@ def render_documents(heads: DataFrame, items: DataFrame, control: DataFrame,
             .select(STMT, F.concat("head", F.coalesce("body", F.lit("")), "tail").alias("xml")))
 
 
+def document_pieces(heads: DataFrame, items: DataFrame, control: DataFrame, block_lines: int = 1000) -> DataFrame:
+    """``(statement_no, piece, first_line, last_line, text)``: each document cut into ordered pieces.
+
+    Piece 0 is all before the first line item, then come blocks of
+    ``block_lines`` items, and the last piece is the rest.  Joined by piece,
+    the texts are the document of ``render_documents``, but no row and no task
+    holds more than a block.  ``first_line`` and ``last_line`` are the
+    positions of a block's items.
+    """
+    if block_lines < 1:
+        raise ValueError("block_lines must be 1 or more")
+    placed = ordered_prefix(line_fragments(items), STMT, "line_no")
+    blocks = (placed.groupBy(STMT, (F.floor((F.col("position") - 1) / block_lines) + 1).cast("int").alias("piece"))
+              .agg(F.min("position").alias("first_line"), F.max("position").alias("last_line"),
+                   F.expr("listagg(fragment, '') WITHIN GROUP (ORDER BY position)").alias("text")))
+    count = placed.groupBy(STMT).agg(F.count(F.lit(1)).alias("lines"))
+    last = F.ceil(F.coalesce("lines", F.lit(0)) / block_lines) + 1
+    no_line = [F.lit(None).cast("int").alias(name) for name in ("first_line", "last_line")]
+    tails = control_fragments(control).join(count, STMT, "left").select(STMT, last.cast("int").alias("piece"), *no_line, F.col("tail").alias("text"))
+    first = heads.select(STMT, F.lit(0).alias("piece"), *no_line, F.col("head").alias("text"))
+    return first.unionByName(blocks).unionByName(tails)
+
+
 LINE_ITEM_SCHEMA = (
     "`tns:WyciagWiersz` array<struct<`tns:NumerWiersza`: string, `tns:DataOperacji`: string, "
     "`tns:NazwaPodmiotu`: string, `tns:OpisOperacji`: string, `tns:KwotaOperacji`: string, "
@@ -146,11 +168,3 @@ def read_filed_documents(documents: DataFrame) -> DataFrame:
         F.col("i.`tns:KwotaOperacji`").alias("amount"),
         F.col("i.`tns:SaldoOperacji`").alias("balance_after"),
     )
-
-
-def default_generated_at() -> str:
-    return DEFAULT_GENERATED_AT
-
-
-def now_generated_at() -> str:
-    return dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S.%f")[:-3]

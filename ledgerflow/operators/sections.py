@@ -27,14 +27,15 @@ def generated_at_column(generated_at: str | dt.datetime = DEFAULT_GENERATED_AT):
     return F.lit(str(generated_at)).cast("timestamp_ntz")
 
 
-def filing_header_columns(generated_at: str | dt.datetime = DEFAULT_GENERATED_AT) -> dict[str, Column]:
-    """``Naglowek``: form constants, generation time, period, currency, tax office."""
+def filing_header_columns(generated_at: str | dt.datetime = DEFAULT_GENERATED_AT,
+                          purpose: str = FILING_PURPOSE) -> dict[str, Column]:
+    """``Naglowek``: form constants, filing purpose, generation time, period, currency, tax office."""
     return {
         "form_code": F.lit(FORM_CODE),
         "schema_version": F.lit(SCHEMA_VERSION),
         "system_code": F.lit(SYSTEM_CODE),
         "form_variant": F.lit(FORM_VARIANT),
-        "filing_purpose": F.lit(FILING_PURPOSE),
+        "filing_purpose": F.lit(purpose),
         "generated_at": format_instant(generated_at_column(generated_at)),
         "date_from": format_midnight("period_from"),
         "date_to": format_midnight("period_to"),

@@ -57,7 +57,8 @@ def import_and_load(spark: SparkSession, feed: Feed, store_root: str, as_of: str
     rf = verdicts.RuleFlags(feed, as_of, feed_problems)
     stopping = materialize(verdicts.blocking_verdicts(rf, BLOCKING_ORDER))
     already = store.loaded_elsewhere(feed.deliveries)
-    failed, loaded = blocking_loads(feed, as_of, already, feed_problems, rule_flags=rf)
+    failed = stopping.groupBy(DLV).agg(F.min("rule_id").alias("failed_rule"))
+    _, loaded = blocking_loads(feed, as_of, already, feed_problems, rule_flags=rf, verdicts=failed)
     store.write(store_of(feed, loaded), feed.deliveries)
     store.write_log(logs.error_log(stopping), logs.error_details(stopping, rf), feed.deliveries)
     committed = store.read()
@@ -70,7 +71,7 @@ def import_and_load(spark: SparkSession, feed: Feed, store_root: str, as_of: str
                 .select(DLV, F.col("failed_rule").isNull().alias("accepted"), "failed_rule",
                         F.coalesce("statements_loaded", F.lit(0)).cast("bigint").alias("statements_loaded"),
                         F.coalesce("lines_loaded", F.lit(0)).cast("bigint").alias("lines_loaded")))
-    return BlockingResult(outcomes, store)
+    return BlockingResult(materialize(outcomes), store)  # the next import replaces what they are computed from
 
 
 def log_blocking_failures(spark: SparkSession, feed: Feed, store_root: str,

@@ -82,4 +82,5 @@ SYSTEM_CODE = "JPK_WB (1)"
 SCHEMA_VERSION = "1-0"
 FORM_VARIANT = "1"
 FILING_PURPOSE = "1"
+CORRECTION_PURPOSE = "2"  # corrects an earlier filing
 COUNTRY_CODE = "PL"
