@@ -109,7 +109,7 @@ def export_document_files(spark: SparkSession, folder: str) -> DataFrame:
 def export_documents_in_pieces(spark: SparkSession, folder: str, block_lines: int = 1000) -> DataFrame:
     """Every store statement's document as files of at most ``block_lines`` line items; read back."""
     pieces = Reporting(read_feed(spark, folder)).document_pieces(block_lines)
-    return doc_sinks.export_document_pieces(pieces, new_work_dir(spark, "pieces"))
+    return doc_sinks.export_document_pieces(pieces, new_work_dir(spark, "pieces"), block_lines)
 
 
 def serve_report_requests(spark: SparkSession, folder: str) -> DataFrame:

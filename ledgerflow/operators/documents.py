@@ -28,7 +28,10 @@ from ledgerflow.schemas import DEFAULT_GENERATED_AT, ETD_URI, FILING_PURPOSE, TN
 
 STMT = "statement_no"
 XML_OPTIONS = {"validateName": "false", "indent": ""}
+XML_READ_OPTIONS = {"rowTag": "tns:JPK", "ignoreSurroundingSpaces": "false", "nullValue": "\u0000"}
 CHUNK_LINES = 4096
+ADDRESS_TAGS = ["KodKraju", "Wojewodztwo", "Powiat", "Gmina", "Ulica", "NrDomu", "NrLokalu", "Miejscowosc",
+                "KodPocztowy", "Poczta"]
 
 
 def _xml(struct_col, row_tag: str):
@@ -62,12 +65,10 @@ def document_heads(enriched: DataFrame, generated_at: str = DEFAULT_GENERATED_AT
         xml_text(h["currency"]).alias("tns:DomyslnyKodWaluty"),
         xml_text(h["tax_office"]).alias("tns:KodUrzedu"),
     ).alias("tns:Naglowek")
-    address_tags = ["KodKraju", "Wojewodztwo", "Powiat", "Gmina", "Ulica", "NrDomu", "NrLokalu", "Miejscowosc",
-                    "KodPocztowy", "Poczta"]
     podmiot = F.struct(
         F.struct(xml_text(i["tax_id"]).alias("etd:NIP"), xml_text(i["full_name"]).alias("etd:PelnaNazwa"),
                  xml_text(i["registry_id"]).alias("etd:REGON")).alias("tns:IdentyfikatorPodmiotu"),
-        F.struct(*[xml_text(col).alias(f"etd:{tag}") for tag, col in zip(address_tags, a.values())]
+        F.struct(*[xml_text(col).alias(f"etd:{tag}") for tag, col in zip(ADDRESS_TAGS, a.values())]
                  ).alias("tns:AdresPodmiotu"),
     ).alias("tns:Podmiot1")
     rachunek = F.struct(xml_text(sections.account_columns()["account_no"]).alias("tns:NumerRachunku")
@@ -157,7 +158,7 @@ def read_filed_documents(documents: DataFrame) -> DataFrame:
     """
     parsed = documents.select(
         STMT, F.from_xml("xml", LINE_ITEM_SCHEMA,
-                         {"rowTag": "tns:JPK", "ignoreSurroundingSpaces": "false", "nullValue": "\u0000"}).alias("doc"))
+                         XML_READ_OPTIONS).alias("doc"))
     items = parsed.select(STMT, F.explode("doc.`tns:WyciagWiersz`").alias("i"))
     return items.select(
         STMT,
@@ -168,3 +169,35 @@ def read_filed_documents(documents: DataFrame) -> DataFrame:
         F.col("i.`tns:KwotaOperacji`").alias("amount"),
         F.col("i.`tns:SaldoOperacji`").alias("balance_after"),
     )
+
+
+# The elements outside line items that hold a value, by the element around them.
+VALUE_ELEMENTS = {
+    "tns:Naglowek": ["tns:KodFormularza", "tns:WariantFormularza", "tns:DataOd", "tns:DataDo", "tns:DomyslnyKodWaluty",
+                     "tns:KodUrzedu"],
+    "tns:Podmiot1.tns:IdentyfikatorPodmiotu": ["etd:NIP", "etd:PelnaNazwa", "etd:REGON"],
+    "tns:Podmiot1.tns:AdresPodmiotu": [f"etd:{tag}" for tag in ADDRESS_TAGS],
+    "tns:NumerRachunku": ["tns:NumerRachunku"],
+    "tns:Salda": ["tns:SaldoPoczatkowe", "tns:SaldoKoncowe"],
+    "tns:WyciagCtrl": ["tns:LiczbaWierszy", "tns:SumaObciazen", "tns:SumaUznan"],
+}
+
+
+def read_document_values(documents: DataFrame) -> DataFrame:
+    """One row per ``(statement_no, xml)`` document with the text of each element outside its line items.
+
+    Columns are named by element, without prefix; a missing element gives NULL.
+    The filing purpose and the creation time, which say nothing of the statement, are left out.
+    """
+    fields: dict[str, dict[str, str]] = {}
+    for path, names in VALUE_ELEMENTS.items():
+        outer, *inner = path.split(".")
+        own = "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">"
+        fields.setdefault(outer, {})[inner[0] if inner else ""] = own
+    layout = ", ".join(f"`{outer}` " + (parts[""] if "" in parts else
+                                        "struct<" + ", ".join(f"`{n}`: {own}" for n, own in parts.items()) + ">")
+                       for outer, parts in fields.items())
+    parsed = documents.select(STMT, F.from_xml("xml", layout, XML_READ_OPTIONS).alias("doc"))
+    quoted = lambda path: ".".join(f"`{part}`" for part in path.split("."))
+    return parsed.select(STMT, *[F.col(f"doc.{quoted(path)}.`{name}`").alias(name.split(":")[1])
+                                 for path, names in VALUE_ELEMENTS.items() for name in names])

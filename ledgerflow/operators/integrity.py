@@ -14,17 +14,12 @@ DLV = "delivery_id"
 LAST_ARRIVAL = "9999-12-31 23:59:59"
 
 
-def delivery_rank(deliveries: DataFrame) -> DataFrame:
-    """``(delivery_id, arrival)``: the processing order of deliveries.
+def with_arrival(df: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add the processing order of deliveries; those not on the list sort last.
 
     ``arrival`` is a struct of arrival time and delivery id, so ``min`` over
     it picks the earliest delivery by ``arrived_at``, then ``delivery_id``.
     """
-    return deliveries.select(DLV, F.struct(F.col("arrived_at").alias("at"), F.col(DLV).alias("id")).alias("arrival"))
-
-
-def with_arrival(df: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Add the ``arrival`` order key; deliveries not on the list sort last."""
     ranked = deliveries.select(DLV, "arrived_at")
     return (df.join(ranked, DLV, "left")
             .withColumn("arrival", F.struct(F.coalesce("arrived_at", F.lit(LAST_ARRIVAL).cast("timestamp_ntz")).alias("at"), F.col(DLV).alias("id")))

@@ -25,11 +25,6 @@ def statements_with_entity(statements: DataFrame, accounts: DataFrame, entities:
             .join(entities, "entity_id"))
 
 
-def statements_with_entity_report(statements: DataFrame, accounts: DataFrame, entities: DataFrame) -> DataFrame:
-    return statements_with_entity(statements, accounts, entities).select(
-        STMT, "account_no", "entity_id", "name", "tax_office", "tax_id", "registry_id")
-
-
 def reportable_lines(lines: DataFrame, enriched: DataFrame, *carried: str) -> DataFrame:
     """Lines of the statements in ``enriched``; line columns and the ``carried`` ones of their statement.
 

@@ -18,7 +18,7 @@ def _joined(rows):
 @pytest.mark.parametrize("block_lines", [1, 2, 5, 1000])
 def test_joined_pieces_are_the_document(spark, scratch, block_lines):
     r = Reporting(mill_feed(spark), as_of="2024-06-01")
-    back = export_document_pieces(r.document_pieces(block_lines), scratch).collect()
+    back = export_document_pieces(r.document_pieces(block_lines), scratch, block_lines).collect()
     blocks = -(-5 // block_lines)
     assert sorted((p["piece"], p["first_line"], p["last_line"]) for p in back) == [
         (0, None, None), *((i + 1, i * block_lines + 1, min(5, (i + 1) * block_lines)) for i in range(blocks)),
@@ -32,7 +32,7 @@ def test_odd_texts_and_line_numbers_survive_the_files(spark, scratch):
     number = "WB2406/0000000001"
     lines = [line(1, number, line_no=str(n), description=f"opis\n{n} <&>\r\n ") for n in (9000, 3, 12, 5)]
     r = Reporting(feed(spark, [header(1, number)], lines), as_of="2024-06-01")
-    back = export_document_pieces(r.document_pieces(3), scratch).collect()
+    back = export_document_pieces(r.document_pieces(3), scratch, 3).collect()
     assert _joined(back) == {number: r.documents().first()["xml"]}
     found = [e.text for e in ET.fromstring(_joined(back)[number]).iter() if e.tag.endswith("NumerWiersza")]
     assert found == ["3", "5", "12", "9000"]
