@@ -16,8 +16,9 @@ document, so a passage is found wherever it begins inside a line.
    with the larger id.  The first copy always stays.
 
 Lines are compared by their words, with A-Z as a-z.  Null texts stay null; a
-text that is deleted wholly becomes empty.  Repeated ids count as one document
-for pairing and lose the same passages.
+text that is deleted wholly becomes empty.  Rows that share an id are never
+compared with each other, and each loses only what its own text repeats.  Rows
+without an id stay as they are and are no earlier copy for others.
 """
 
 from __future__ import annotations
@@ -40,17 +41,17 @@ LINE_END = 0x0A
 
 
 def cut_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, lines, sizes, ends)``: hash, number of words and last byte of each line."""
+    """``(doc_id, digest, lines, sizes, ends)``: hash, number of words and last byte of each line; ``digest`` is the text's."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in slices(batch):
                 hashes, sizes, ends, counts = _lines(data, offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), lists(as_long(hashes), counts), lists(sizes.astype(np.int32), counts),
-                     lists(ends.astype(np.int32), counts)], names=["doc_id", "lines", "sizes", "ends"])
+                    [part.column(0), part.column(2), lists(as_long(hashes), counts), lists(sizes.astype(np.int32), counts),
+                     lists(ends.astype(np.int32), counts)], names=["doc_id", "digest", "lines", "sizes", "ends"])
 
-    return (docs.select(docs[key].cast("long").alias("doc_id"), docs[text].alias("text"))
-            .mapInArrow(run, "doc_id long, lines array<long>, sizes array<int>, ends array<int>"))
+    return (docs.select(docs[key].cast("long").alias("doc_id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("digest"))
+            .mapInArrow(run, "doc_id long, digest long, lines array<long>, sizes array<int>, ends array<int>"))
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -168,7 +169,7 @@ def held(own: np.ndarray, sizes: np.ndarray, other: np.ndarray, min_words: int)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 25, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, starts, ends)``: byte ranges of each document that an earlier one holds too."""
+    """``(doc_id, digest, starts, ends)``: byte ranges of each text that an earlier document holds too."""
     cut = written(cut_lines(docs, key, text), "lines")
     seeds = _seeds(cut, min_words)
     firsts = seeds.groupBy("seed").agg(F.min("doc_id").alias("earlier"))
@@ -177,22 +178,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 25, key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: tuple[list, list, list] = [], [], []
-            for doc_id, own, sizes, ends, other in zip(batch.column(0).to_pylist(), *batch.columns[1:], strict=True):
+            out: tuple[list, list, list, list] = [], [], [], []
+            for doc_id, digest, own, sizes, ends, other in zip(*(c.to_pylist() for c in batch.columns[:2]), *batch.columns[2:],
+                                                               strict=True):
                 last = [0, *ends.values.to_numpy()]
                 for start, end in held(*(x.values.to_numpy() for x in (own, sizes, other)), min_words):
-                    out[0].append(doc_id)
-                    out[1].append(last[start])
-                    out[2].append(last[end])
-            yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()),
-                                              pa.array(out[2], pa.int32())], names=["doc_id", "start", "end"])
+                    for column, value in zip(out, (doc_id, digest, last[start], last[end]), strict=True):
+                        column.append(value)
+            yield pa.RecordBatch.from_arrays([*(pa.array(ids, pa.int64()) for ids in out[:2]),
+                                              *(pa.array(places, pa.int32()) for places in out[2:])],
+                                             names=["doc_id", "digest", "start", "end"])
 
     earlier = cut.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("other"))
     ranges = (pairs.join(earlier, "earlier").join(cut, "doc_id")
-              .select("doc_id", "lines", "sizes", "ends", "other")
-              .mapInArrow(run, "doc_id long, start int, end int").distinct())
-    return (ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
-            .select("doc_id", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends")))
+              .select("doc_id", "digest", "lines", "sizes", "ends", "other")
+              .mapInArrow(run, "doc_id long, digest long, start int, end int").distinct())
+    return (ranges.groupBy("doc_id", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+            .select("doc_id", "digest", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends")))
 
 
 def without_repeats(docs: DataFrame, min_words: int = 25, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -208,7 +210,8 @@ def without_repeats(docs: DataFrame, min_words: int = 25, key: str = "doc_id", t
     own = plain[f"c{names.index(key)}"].cast("long")
     ranges = written(ranges, "ranges")
     some, others = split_by_ids(plain, own, ranges.select("doc_id"))
-    joined = some.join(ranges, own == ranges["doc_id"], "left").drop("doc_id")
+    same = (own == ranges["doc_id"]) & (F.xxhash64(plain[f"c{at}"]) == ranges["digest"])
+    joined = some.join(ranges, same, "left").drop("doc_id", "digest")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

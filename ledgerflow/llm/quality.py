@@ -11,7 +11,8 @@ hash of their ids, none longer than a hundredth of these bytes.  Scoring covers
 
 Null and empty texts are one empty chunk and get a score like any other.
 Labels that are null or belong to no document are not used; without both
-classes in the sample there is nothing to learn and an error says so.
+classes in the sample there is nothing to learn, and all texts get one score:
+near 1 or 0 if only good or bad texts are known, and 0.5 without any.
 """
 
 from __future__ import annotations
@@ -88,7 +89,9 @@ def maxima(network: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarra
 def train(texts: list[bytes], labels: np.ndarray, fit: Fit = Fit()) -> Network:
     """Minimise the log loss with Adam; a filter learns from the chunk with its strongest response."""
     if len({*labels.tolist()}) < 2:
-        raise ValueError("the labelled sample needs texts of good and of bad quality")
+        zeros = lambda *shape: np.zeros(shape, np.float32)
+        known = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
+        return Network(zeros(257, VECTOR), zeros(CHUNK * VECTOR, FILTERS), zeros(FILTERS), zeros(FILTERS), np.array(known, np.float32))
     random = np.random.default_rng(fit.seed)
     draw = lambda *shape, scale: (random.standard_normal(shape) * scale).astype(np.float32)
     share = labels.mean()

@@ -119,3 +119,14 @@ def test_passages_of_lines_that_others_hold_in_pairs_go(spark):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     left = {r.doc_id: r.text for r in without_repeats(docs).collect()}
     assert [left[i] for i in range(5)] == texts[:5] and left[5] == ""
+
+
+def test_rows_with_one_id_lose_only_what_they_repeat(spark):
+    rng = random.Random(12)
+    text = lambda n=60: " ".join(prose(rng, n))
+    shared, polish = text(), " ".join(f"żółć{i}" for i in range(90))  # made-up words
+    rows = [(1, shared), (5, f"{text()}. {shared}"), (5, polish), (5, text()), (None, shared), (None, text())]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    changed = [r for r in found if (r.doc_id, r.text) not in rows]
+    assert [r.doc_id for r in changed] == [5] and len({*changed[0].text.split()} & {*shared.split()}) <= 20

@@ -104,5 +104,6 @@ def test_every_byte_counts_and_odd_texts_have_a_score(spark):
     assert score[1] > 0.5 > score[2] and score[3] == score[4] and 0 <= score[3] <= 1
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, score string")
     assert {r.doc_id for r in quality.kept(docs, net, 0.5).collect()} == {i for i in score if score[i] >= 0.5}
-    with pytest.raises(ValueError):
-        quality.train([b"a", b"b"], np.array([1, 1], np.float32))
+    for known, low, high in (([1, 1, 1], 0.8, 1), ([0, 0, 0], 0, 0.2), ([], 0.5, 0.5)):  # nothing to learn
+        same = quality.train([b"a"] * len(known), np.array(known, np.float32))
+        assert len({low <= r.score <= high for r in quality.scored(docs, same).collect()} - {True}) == 0
