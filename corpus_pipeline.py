@@ -23,28 +23,39 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of earlier ones; those of which nothing is left go."""
     cut = lines.without_repeats(docs).where("cut_bytes = 0 or trim(text) <> ''")
-    return cut.withColumn("n_chars", F.when(F.col("cut_bytes") > 0, F.length("text").cast("long"))
-                          .otherwise(F.col("n_chars"))).select(docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(F.col("cut_bytes") > 0, length).otherwise(F.col("n_chars")))
+    return cut.select(docs.columns)
 
 
-def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the lowest id of every group of near duplicates.
+def keyed_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a key of their own, and the name of its column.
 
-    Ids may be missing or repeat, so rows are told apart by a key of their own;
-    it is written, as it could change if it were computed again.
+    Ids may be missing or repeat, so they don't tell rows apart.  The key is
+    written, as it could change if it were computed again.
     """
-    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
-    groups = similar.linked(rows, key="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = (groups.join(rows.select("row_key", "doc_id"), "row_key")
-             .groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key")))
-    return rows.join(first, "row_key", "left_semi").select(docs.columns)
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return written(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The document with the lowest id of every group of near duplicates."""
+    rows, key = keyed_rows(docs)
+    groups = similar.linked(rows, key=key).select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    first = (groups.join(rows.select(key, "doc_id"), key)
+             .groupBy("component_id").agg(F.min_by(key, order).alias(key)))
+    return rows.join(first, key, "left_semi").select(docs.columns)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaked = leaks.leaked_items(docs, jobs.table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+    rows, key = keyed_rows(docs)
+    leaked = leaks.leaked_items(rows, jobs.table(spark, folder, "benchmark"), key=key).select(F.col("doc_id").alias(key)).distinct()
+    return rows.join(leaked, key, "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
