@@ -138,7 +138,8 @@ def document_pieces(heads: DataFrame, items: DataFrame, control: DataFrame, bloc
     count = placed.groupBy(STMT).agg(F.count(F.lit(1)).alias("lines"))
     last = F.ceil(F.coalesce("lines", F.lit(0)) / block_lines) + 1
     no_line = [F.lit(None).cast("int").alias(name) for name in ("first_line", "last_line")]
-    tails = control_fragments(control).join(count, STMT, "left").select(STMT, last.cast("int").alias("piece"), *no_line, F.col("tail").alias("text"))
+    tails = control_fragments(control).join(count, STMT, "left").select(
+        STMT, last.cast("int").alias("piece"), *no_line, F.col("tail").alias("text"))
     first = heads.select(STMT, F.lit(0).alias("piece"), *no_line, F.col("head").alias("text"))
     return first.unionByName(blocks).unionByName(tails)
 

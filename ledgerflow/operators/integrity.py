@@ -22,7 +22,8 @@ def with_arrival(df: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     ranked = deliveries.select(DLV, "arrived_at")
     return (df.join(ranked, DLV, "left")
-            .withColumn("arrival", F.struct(F.coalesce("arrived_at", F.lit(LAST_ARRIVAL).cast("timestamp_ntz")).alias("at"), F.col(DLV).alias("id")))
+            .withColumn("arrival", F.struct(
+                F.coalesce("arrived_at", F.lit(LAST_ARRIVAL).cast("timestamp_ntz")).alias("at"), F.col(DLV).alias("id")))
             .drop("arrived_at"))
 
 

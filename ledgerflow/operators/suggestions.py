@@ -40,7 +40,8 @@ def suggest_accounts(numbers: DataFrame, known: DataFrame) -> DataFrame:
     unknown = (numbers.where(F.col(ACC).isNotNull()).groupBy(ACC).agg(F.count(F.lit(1)).alias("headers"))
                .join(known.select(ACC), ACC, "left_anti"))
     wanted, index = unknown.select(ACC, plain), known.select(F.col(ACC).alias("known"), plain.alias("known_plain")).distinct()
-    near = (wanted.select(ACC, "plain", _shortened("plain")).join(index.select("known", "known_plain", _shortened("known_plain")), "form")
+    near = (wanted.select(ACC, "plain", _shortened("plain"))
+            .join(index.select("known", "known_plain", _shortened("known_plain")), "form")
             .select(ACC, "known", F.when(F.col("plain") == F.col("known_plain"), 0)
                     .when(one_edit_apart(F.col("plain"), F.col("known_plain")), 1).alias("edits"))
             .where("edits is not null"))
