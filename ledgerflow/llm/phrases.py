@@ -240,8 +240,10 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
     split = every.where("phrase <> ''").withColumn("words", F.split("phrase", " ", -1))
     longer = split.where("size(words) > 1").withColumnRenamed("seen", "a")
     part = lambda start, size: F.array_join(F.slice("words", start, size), " ")
-    cuts = longer.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).select(
-        "lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("left"), part(F.col("k") + 1, F.size("words") - F.col("k")).alias("right"))
+    places = F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")
+    cuts = longer.select("lang", "phrase", "a", "words", places).select(
+        "lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("left"),
+        part(F.col("k") + 1, F.size("words") - F.col("k")).alias("right"))
     seen = lambda side, name: split.select("lang", F.col("phrase").alias(side), F.col("seen").alias(name))
     scored = cuts.join(seen("left", "l"), ["lang", "left"]).join(seen("right", "r"), ["lang", "right"]).withColumn(
         "score", F.expr("(2000000 * cast(a as decimal(20,0))) div (l + r)"))
@@ -249,8 +251,9 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
         "lang", "phrase", "cut.*")
 
     inner = [(start, size) for size in range(2, LONGEST) for start in range(1, LONGEST - size + 2)]
-    inside = longer.select("lang", "a", F.explode(F.array_compact(F.array(*[
-        F.when(F.size("words") >= max(size + 1, start + size - 1), part(F.lit(start), F.lit(size))) for start, size in inner]))).alias("phrase"))
+    parts = [F.when(F.size("words") >= max(size + 1, start + size - 1), part(F.lit(start), F.lit(size)))
+             for start, size in inner]
+    inside = longer.select("lang", "a", F.explode(F.array_compact(F.array(*parts))).alias("phrase"))
     covering = inside.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     whole = lambda name: F.col(name).cast("decimal(20,0)")
     kept = lowest.join(covering, ["lang", "phrase"], "left").where(

@@ -91,7 +91,8 @@ def train(texts: list[bytes], labels: np.ndarray, fit: Fit = Fit()) -> Network:
     if len({*labels.tolist()}) < 2:
         zeros = lambda *shape: np.zeros(shape, np.float32)
         known = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-        return Network(zeros(257, VECTOR), zeros(CHUNK * VECTOR, FILTERS), zeros(FILTERS), zeros(FILTERS), np.array(known, np.float32))
+        return Network(zeros(257, VECTOR), zeros(CHUNK * VECTOR, FILTERS), zeros(FILTERS), zeros(FILTERS),
+                       np.array(known, np.float32))
     random = np.random.default_rng(fit.seed)
     draw = lambda *shape, scale: (random.standard_normal(shape) * scale).astype(np.float32)
     share = labels.mean()
