@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import verdicts
+from ledgerflow.operators import audits, verdicts
 from ledgerflow.operators.acceptance import Acceptance, rejected_statements
 from ledgerflow.operators.context import Reporting
 from ledgerflow.plans import documents as doc_sinks
@@ -18,10 +18,12 @@ from ledgerflow.plans import loads, logs
 from ledgerflow.plans.requests import report_rows
 from ledgerflow.plans.requests import serve_report_requests as serve
 from ledgerflow.plans.store import StatementStore
+from ledgerflow.plans.totals import AccountTotals
+from ledgerflow.plans.withdrawals import withdraw
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.staging import stage_feeds as stage_batch
 from ledgerflow.sources.staging import staged_counts
-from ledgerflow.sources.tables import read_feed
+from ledgerflow.sources.tables import Feed, read_feed
 
 STORE_COLUMNS = ["statement_no", "delivery_id", "account_no", "currency", "created_date", "period_from",
                  "period_to", "opening_balance", "closing_balance"]
@@ -129,3 +131,37 @@ def report_from_store(spark: SparkSession, folder: str) -> DataFrame:
     loads.load_statements(spark, feed, root)
     _, outputs = serve(feed.requests, Reporting(feed, store=StatementStore(spark, root).read()))
     return report_rows(outputs)
+
+
+def replaced_deliveries(feed: Feed) -> DataFrame:
+    """Deliveries that were the first to bring a statement which another one brought again."""
+    audit = audits.redelivery_audit(feed.headers, feed.lines, feed.deliveries)
+    return audit.select(F.col("first_delivery_id").alias("delivery_id")).distinct()
+
+
+def withdraw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the clean statements, then withdraw the deliveries that a later one replaces; return what changed.
+
+    The store is copied afterwards, so that no file of the copy holds a withdrawn row.
+    """
+    feed, root = read_feed(spark, folder), new_work_dir(spark, "store")
+    flags = verdicts.RuleFlags(feed)
+    loads.load_statements(spark, feed, root, rule_flags=flags)
+    changes = withdraw(spark, feed, root, replaced_deliveries(feed), rule_flags=flags)
+    StatementStore(spark, root).copied(new_work_dir(spark, "store"))
+    return changes
+
+
+def account_totals_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the deliveries month by month, withdraw the replaced ones, and follow the accounts' totals from run to run."""
+    feed, root = read_feed(spark, folder), new_work_dir(spark, "store")
+    flags = verdicts.RuleFlags(feed)
+    totals = AccountTotals(StatementStore(spark, root), new_work_dir(spark, "totals"))
+    month = F.trunc("arrived_at", "month")
+    for (first_day,) in feed.deliveries.select(month).distinct().sort(month).collect():
+        arrived = feed.deliveries.where(month == F.lit(first_day))
+        loads.load_statements(spark, feed.of(arrived), root, rule_flags=flags.of(arrived))
+        totals.update()
+    withdraw(spark, feed, root, replaced_deliveries(feed), rule_flags=flags)
+    totals.update()
+    return totals.history().withColumnRenamed("update_no", "run")

@@ -9,6 +9,7 @@ window over a delivery (one delivery may hold a large share of the rows).
 from __future__ import annotations
 
 from collections.abc import Iterable
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,13 @@ class RuleFlags:
         f = self.feed
         return materialize(statement_facts(f.headers, f.lines, self.currencies, self.accounts, self.as_of))
 
+    def of(self, deliveries: DataFrame) -> "RuleFlags":
+        """The flags of some deliveries, from the facts of all: rules look at one delivery at a time."""
+        part = copy(self)
+        part.feed = self.feed.of(deliveries)
+        part.facts = self.facts.join(deliveries.select(DLV), DLV, "left_semi")
+        return part
+
     def union(self, rule_ids: Iterable[str]) -> DataFrame:
         """``(delivery_id, rule_id, statement_no)`` for every flag of ``rule_ids``."""
         rule_ids = list(rule_ids)

@@ -20,16 +20,17 @@ from ledgerflow.sources.tables import Feed
 DLV, STMT = "delivery_id", "statement_no"
 
 
-def load_statements(spark: SparkSession, feed: Feed, store_root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def load_statements(spark: SparkSession, feed: Feed, store_root: str, as_of: str = DEFAULT_AS_OF,
+                    rule_flags: verdicts.RuleFlags | None = None) -> DataFrame:
     """Load every clean statement with all its lines (per-statement acceptance).
 
     Numbers already in the store from other deliveries count as loaded
     earlier.  Writing the same deliveries again replaces what they loaded, so
     a rerun changes nothing.  Returns the committed headers of the deliveries
-    in ``feed``.
+    in ``feed``.  ``rule_flags`` are those of ``feed``, where they are known.
     """
     store = StatementStore(spark, store_root)
-    acc = Acceptance(feed, as_of, already_loaded=store.loaded_elsewhere(feed.deliveries))
+    acc = Acceptance(feed, as_of, store.loaded_elsewhere(feed.deliveries), rule_flags)
     store.write(acc.store(), feed.deliveries)
     return store.statements().join(feed.deliveries.select(DLV), DLV, "left_semi")
 

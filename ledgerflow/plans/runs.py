@@ -41,10 +41,28 @@ class Runs:
         (keys.select(F.col(keys.columns[0]).alias(self.key)).distinct().withColumn("run", F.lit(run))
          .coalesce(1).write.mode("append").parquet(self.commits))
 
+    def committed(self) -> DataFrame:
+        """The commit list: one row per key and run."""
+        return read_or_empty(self.spark, self.commits, self.commit_schema)
+
+    def _latest(self, through: str | None = None) -> DataFrame:
+        """The run that counts for each key, as of run ``through``."""
+        commits = self.committed() if through is None else self.committed().where(F.col("run") <= through)
+        return commits.groupBy(self.key).agg(F.max("run").alias("run"))
+
+    def _rows(self, name: str, schema: T.StructType) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/{name}",
+                             T.StructType([*schema.fields, T.StructField("run", T.StringType())]))
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """The committed rows of a table."""
-        latest = (read_or_empty(self.spark, self.commits, self.commit_schema)
-                  .groupBy(self.key).agg(F.max("run").alias("run")))
-        rows = read_or_empty(self.spark, f"{self.root}/{name}",
-                             T.StructType([*schema.fields, T.StructField("run", T.StringType())]))
-        return rows.join(latest, [self.key, "run"], "left_semi").select(*schema.fieldNames())
+        return self._rows(name, schema).join(self._latest(), [self.key, "run"], "left_semi").select(*schema.fieldNames())
+
+    def changes(self, name: str, schema: T.StructType, since: str, through: str) -> DataFrame:
+        """Rows that left a table (``sign`` -1) or joined it (1) after run ``since``, up to run ``through``.
+
+        Only the files of runs that were replaced or added are read.
+        """
+        moved = (self._latest(since).withColumn("sign", F.lit(-1)).union(self._latest(through).withColumn("sign", F.lit(1)))
+                 .groupBy(self.key, "run").agg(F.sum("sign").alias("sign")).where("sign <> 0"))
+        return self._rows(name, schema).join(moved, [self.key, "run"]).select(*schema.fieldNames(), "sign")

@@ -47,6 +47,11 @@ class Feed:
         """The same dimensions with other raw header and line rows."""
         return Feed(self._loader, **{**self._frames, "headers": headers, "lines": lines})
 
+    def of(self, deliveries: DataFrame) -> "Feed":
+        """The raw rows of some deliveries only."""
+        own = lambda rows: rows.join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
+        return self.with_tables(headers=own(self.headers), lines=own(self.lines), deliveries=own(self.deliveries))
+
     def with_tables(self, **frames: DataFrame) -> "Feed":
         """The same feed with some tables replaced."""
         return Feed(self._loader, **{**self._frames, **frames})
