@@ -17,7 +17,8 @@ Pairs travel as blocks of columns rather than row by row.  The number of parts
 grows with the corpus, so a part stays within a task's memory.
 
 Null and empty texts have 0 tokens; texts with fewer than two tokens have no
-pair and a null score.  Repeated ids count as one document.
+pair and a null score.  Every row is a document of its own, whether its id
+repeats or is missing.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def _pair_blocks(tokens: DataFrame, size: int, kind: type, parts: int) -> DataFr
                 yield block(doc_ids[start:end], ids[start:end])
                 start = end
 
-    return tokens.where("n_tokens > 1 and doc_id is not null").mapInArrow(run, BLOCK)
+    return tokens.where("n_tokens > 1").mapInArrow(run, BLOCK)
 
 
 def _same(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[list[pa.RecordBatch]]:
@@ -155,8 +156,7 @@ def _summed(parts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.bincount(entry, _joined(held, 2)))],
                                              names=["doc_id", "score"])
 
-    own = parts.repartition("block").sortWithinPartitions("block").mapInArrow(run, "doc_id long, score double")
-    return own.groupBy("doc_id").agg(F.sum("score").alias("score"))  # an id may repeat in another block
+    return parts.repartition("block").sortWithinPartitions("block").mapInArrow(run, "doc_id long, score double")
 
 
 def backoff_scores(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,9 +165,10 @@ def backoff_scores(docs: DataFrame, model_path: str, key: str = "doc_id", text:
     size = len(encoder(model).texts)
     if size > 1 << 16:
         raise ValueError("pairs of tokens need a vocabulary of at most 65,536 entries")
-    tokens = written(_tokens(docs, model, key, text), "tokens")
+    tokens = written(_tokens(docs, model, key, text).withColumn("row", F.monotonically_increasing_id()), "tokens")
     counts = _token_counts(tokens, size, np.uint16)
     parts = max(1, -(-int(counts.sum()) // PART_TOKENS))
-    sums = _summed(_score_parts(_pair_blocks(tokens, size, np.uint16, parts), counts))
-    return (tokens.select("doc_id", "n_tokens").join(sums, "doc_id", "left")
+    rows = tokens.select(F.col("row").alias("doc_id"), "n_tokens", "ids")
+    sums = _summed(_score_parts(_pair_blocks(rows, size, np.uint16, parts), counts)).withColumnRenamed("doc_id", "row")
+    return (tokens.select("row", "doc_id", "n_tokens").join(sums, "row", "left").drop("row")
             .withColumn("mean_score", F.col("score") / (F.col("n_tokens") - 1)))

@@ -12,7 +12,9 @@ part of the vectors in one task, and the parts' best rows are merged.
 Scores are exact 64-bit integers; ties go to the smaller id.  Vectors that are
 null, empty or hold null or non-finite components take no part, nor do vectors
 of a length other than the query's.  With fewer than ``k`` candidates a query
-gets all of them.  Rows with a repeated id count each on its own.
+gets all of them.  Vectors with a repeated id count each on its own.  A query
+row that repeats is asked once; different queries that share an id get their
+``k`` best each.
 """
 
 from __future__ import annotations
@@ -43,7 +45,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both inputs have the columns ``vec_id`` (long) and ``vector`` (array of long).
     """
     vectors = vectors.where("vector is not null and vec_id is not null").select("vec_id", "vector")
-    queries = queries.where("vector is not null and vec_id is not null").select("vec_id", "vector")
+    own_place = F.row_number().over(Window.partitionBy("vec_id").orderBy("vector"))
+    queries = (queries.where("vector is not null and vec_id is not null").select("vec_id", "vector").distinct()
+               .withColumn("version", own_place))
     parts = _pieces(vectors.count(), PART)
     blocks = _pieces(queries.count(), QUERIES)
 
@@ -57,10 +61,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = [part for _, part in _by_length(asked, held, k)]
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "version": [], "vec_id": [], "score": []}, dtype="int64")
 
-    near = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    near = left.cogroup(right).applyInPandas(search, "query_id long, version long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     return (near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
@@ -75,8 +79,10 @@ def _by_length(asked: pd.DataFrame, held: pd.DataFrame, k: int) -> Iterator[tupl
     for length, rows in asked.groupby(asked["vector"].map(len)):
         own = held[sizes == length].sort_values("vec_id", kind="stable")
         if len(own):
-            yield length, _search(rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_list()),
-                                  own["vec_id"].to_numpy(), np.stack(own["vector"].to_list()), k)
+            found = _search(rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_list()),
+                            own["vec_id"].to_numpy(), np.stack(own["vector"].to_list()), k)
+            asked_as = rows[["vec_id", "version"]].iloc[found.pop("query").to_numpy()].to_numpy()
+            yield length, found.assign(query_id=asked_as[:, 0], version=asked_as[:, 1])
 
 
 def _search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
@@ -102,8 +108,8 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors
                 scores, own = np.concatenate([best_scores, scores[keep]]), np.concatenate([best_ids, own[keep]])
                 first = np.lexsort((own, -scores))[:k]
                 best_scores, best_ids = scores[first], own[first]
-        out_query.append(np.full(len(best_ids), query_id))
+        out_query.append(np.full(len(best_ids), row))
         out_id.append(best_ids)
         out_score.append(best_scores.astype(np.int64))
-    return pd.DataFrame({"query_id": np.concatenate(out_query), "vec_id": np.concatenate(out_id),
+    return pd.DataFrame({"query": np.concatenate(out_query), "vec_id": np.concatenate(out_id),
                          "score": np.concatenate(out_score)})

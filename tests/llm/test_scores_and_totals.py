@@ -37,6 +37,13 @@ def test_backoff_scores_equal_brute_force(spark, monkeypatch):
     assert fluency.backoff_scores(docs.limit(0), MODEL).count() == 0
 
 
+def test_repeated_and_missing_ids_score_like_others(spark):
+    texts = ["the cat sat on the mat", "a cat ran off", "a cat ran off", "a dog sat on the cat"]
+    scores = lambda ids: sorted(r.mean_score for r in fluency.backoff_scores(
+        spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string"), MODEL).collect())
+    assert scores([1, 2, 2, None]) == pytest.approx(scores([1, 2, 3, 4]))
+
+
 def test_totals_follow_the_changes_and_ignore_repeats(spark, scratch):
     kind = "source string, lang string, tokenizer string, change string, tokens long, old_tokens long"
     first = rollups.deltas(spark.createDataFrame(

@@ -54,6 +54,15 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert not found
 
 
+def test_repeated_queries_get_as_many_vectors_as_others(spark):
+    kind = "vec_id long, vector array<long>"
+    vectors = spark.createDataFrame([(i, [i, -i]) for i in range(1, 9)], kind)
+    asked = spark.createDataFrame([(1, [1, 0]), (1, [1, 0]), (2, [1, 0]), (2, [0, 1])], kind)
+    found = sorted((r.query_id, r.rank, r.vec_id) for r in topk.top_k(asked, vectors, 3).collect())
+    up, down = [(1, 8), (2, 7), (3, 6)], [(1, 1), (2, 3), (3, 4)]
+    assert found == sorted([(1, *r) for r in up] + [(2, *r) for r in up + down])
+
+
 def test_large_components_stay_exact(spark):
     df = spark.createDataFrame([(1, [3_000_000_001, 1]), (2, [3_000_000_000, 7]), (3, [3_000_000_000, 8])],
                                "vec_id long, vector array<long>")
