@@ -225,7 +225,7 @@ def late_statements(spark: SparkSession, folder: str) -> DataFrame:
 def counterparty_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Debit and credit totals of loaded lines per counterparty, currency and month."""
     r = Reporting(read_feed(spark, folder))
-    return reports.counterparty_totals(r.reportable, r.enriched)
+    return reports.counterparty_totals(reports.reportable_lines(r.lines, r.enriched, "currency"))
 
 
 def statement_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,20 +120,18 @@ def balance_reconciliation(statements: DataFrame, lines: DataFrame) -> DataFrame
     )
 
 
-def counterparty_totals(lines: DataFrame, enriched: DataFrame) -> DataFrame:
+def counterparty_totals(lines: DataFrame) -> DataFrame:
     """Debit and credit totals per counterparty, currency and month of the operation.
 
-    Counterparties compare with surrounding blanks removed; lines without one
-    are grouped under NULL.  A few counterparties carry most lines, so the
+    ``lines`` carry the currency of their statement.  Counterparties compare
+    with surrounding blanks removed; lines without one are grouped under NULL.  A few counterparties carry most lines, so the
     sums are partial-aggregated on every task before the shuffle, and no
     task receives more than one row per counterparty and month from each
     task upstream.
     """
-    currency = enriched.select(STMT, "currency")
     amount = F.col("amount")
-    return (lines.join(currency, STMT)
-            .groupBy(F.trim("counterparty").alias("counterparty"), "currency",
-                     F.trunc("op_date", "month").alias("month"))
+    return (lines.groupBy(F.trim("counterparty").alias("counterparty"), "currency",
+                          F.trunc("op_date", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0)).cast(MONEY_SUM).alias("debit_total"),
                  F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast(MONEY_SUM).alias("credit_total")))

@@ -133,5 +133,5 @@ def test_late_statements_and_counterparty_totals(spark):
     assert late == [("L1", 19)]
     r = Reporting(f, as_of="2024-06-01")
     got = {(x["counterparty"], x["lines"], x["debit_total"], x["credit_total"])
-           for x in reports.counterparty_totals(r.reportable, r.enriched).collect()}
+           for x in reports.counterparty_totals(reports.reportable_lines(r.lines, r.enriched, "currency")).collect()}
     assert got == {("ABCD", 2, Decimal("-5.0000"), Decimal("100.0000")), (None, 1, Decimal("0"), Decimal("100.0000"))}
