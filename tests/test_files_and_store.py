@@ -169,3 +169,18 @@ def test_stopped_deliveries_are_imported_again_once_corrected(spark, scratch):
     assert [row[2:] for row in state()] == [(None, 1, 1, False)] * 3 + [("V1", 0, 0, True)]
     held = StatementStore(spark, f"{scratch}/store").statements().collect()
     assert sorted((r["statement_no"], r["delivery_id"]) for r in held) == [("S1", 1), ("S2", 2), ("S3", 3)]
+
+
+def test_many_files_are_listed_by_few_tasks(spark, scratch):
+    paths = [f"{scratch}/inbox/{d}/h.txt" for d in range(100)]
+    for path in paths:
+        _write(path, HEADER_COLUMNS, [("A1", "", "", "", "", "", "", "")])
+    spark.sparkContext.setJobGroup("listing", "reading many files")
+    try:
+        rows = read_header_files(spark, paths)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert rows.select("delivery_id").distinct().count() == 100
