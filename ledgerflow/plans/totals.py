@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,28 +62,33 @@ class AccountTotals:
         return (self.history().groupBy(*ACCOUNT).agg(F.max_by(F.struct(*TOTALS), "update_no").alias("latest"))
                 .select(*ACCOUNT, "latest.*"))
 
-    def update(self) -> None:
-        """Bring the totals up to date with the store's latest load."""
-        last = self.store.last_load()
+    def update(self, each: bool = False) -> None:
+        """Bring the totals up to date with the store's latest load; ``each`` load since the last update can have its own."""
         since, updates = self._updates().committed().agg(F.max(LOAD), F.count_distinct(LOAD)).first()
-        if last == (since or ""):
+        loads = self.store.loads_after(since or "")
+        if not loads:
             return
-        stamp = [F.lit(last).alias(LOAD), F.lit(updates + 1).alias("update_no")]
-        changed = materialize(_net(self._moved(since or "", last), [STMT, *ACCOUNT]))
+        last, loads = loads[-1], loads if each else loads[-1:]
+        names = F.array(*[F.lit(name) for name in loads])
+        number = (F.array_position(names, F.col(LOAD)) + updates).cast("int").alias("update_no")
+        changed = materialize(_net(self._moved(since or "", last, each), [LOAD, STMT, *ACCOUNT]))
         before = self.current().select(*ACCOUNT, *[F.col(c).alias(f"old_{c}") for c in TOTALS])
-        after = [(F.coalesce(f"old_{c}", F.lit(0)) + F.col(c)).cast(kind).alias(c) for c, kind in TOTALS.items()]
-        totals = _net(changed, ACCOUNT).join(before, ACCOUNT, "left").select(
-            *stamp, *ACCOUNT, *after, F.col("debit_total").alias("debit_change"), F.col("credit_total").alias("credit_change"))
-        keys = self.store.spark.range(1).select(F.lit(last).alias(LOAD))
-        self._updates().write({"statement_changes": changed.select(*stamp, STMT, *ACCOUNT, *TOTALS),
+        so_far = Window.partitionBy(*ACCOUNT).orderBy(LOAD)
+        after = [(F.coalesce(f"old_{c}", F.lit(0)) + F.sum(c).over(so_far)).cast(kind).alias(c) for c, kind in TOTALS.items()]
+        totals = _net(changed, [LOAD, *ACCOUNT]).join(before, ACCOUNT, "left").select(
+            LOAD, number, *ACCOUNT, *after, F.col("debit_total").alias("debit_change"), F.col("credit_total").alias("credit_change"))
+        keys = self.store.spark.range(1).select(F.explode(names).alias(LOAD))
+        self._updates().write({"statement_changes": changed.select(LOAD, number, STMT, *ACCOUNT, *TOTALS),
                                "account_totals": totals}, keys)
 
-    def _moved(self, since: str, through: str) -> DataFrame:
+    def _moved(self, since: str, through: str, each: bool) -> DataFrame:
         """Statements that were removed or added, with the totals of their lines under the same sign."""
-        moved, amount = self.store.changes(since, through), F.col("amount")
-        lines = moved.lines.groupBy(DLV, STMT, "sign").agg(
+        moved, amount = self.store.changes(since, through, each), F.col("amount")
+        keys = [DLV, STMT, "sign", "changed_by"]
+        lines = moved.lines.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("lines"), F.sum(F.when(amount < 0, amount)).alias("debit_total"),
             F.sum(F.when(amount > 0, amount)).alias("credit_total"))
         signed = lambda c: F.coalesce(F.when(F.col("sign") < 0, -F.col(c)).otherwise(F.col(c)), F.lit(0)).alias(c)
-        return (moved.statements.join(lines, [DLV, STMT, "sign"], "left")
-                .select(STMT, *ACCOUNT, F.col("sign").alias("statements"), *[signed(c) for c in TOTALS if c != "statements"]))
+        return (moved.statements.join(lines, keys, "left")
+                .select(F.col("changed_by").alias(LOAD), STMT, *ACCOUNT, F.col("sign").alias("statements"),
+                        *[signed(c) for c in TOTALS if c != "statements"]))
