@@ -130,3 +130,11 @@ def test_rows_with_one_id_lose_only_what_they_repeat(spark):
     assert len(found) == len(rows)
     changed = [r for r in found if (r.doc_id, r.text) not in rows]
     assert [r.doc_id for r in changed] == [5] and len({*changed[0].text.split()} & {*shared.split()}) <= 20
+
+
+def test_repeats_are_joined_alike_at_every_size(spark):
+    passage = " ".join(f"word{i}" for i in range(40))  # made up: one passage in two documents
+    docs = spark.createDataFrame([(1, passage), (2, "More. " + passage)], "doc_id long, text string")
+    done = without_repeats(docs)
+    assert {r["doc_id"]: r["cut_bytes"] > 0 for r in done.collect()} == {1: False, 2: True}
+    assert "SortMergeJoin" in done._jdf.queryExecution().executedPlan().toString()
