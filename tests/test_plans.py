@@ -6,6 +6,7 @@ import re
 import pytest
 
 from ledgerflow.jobs import computed
+from ledgerflow.sources.files import read_line_files
 
 JOBS = ["validate_batch", "quarantined_statements", "headers_view", "details_view", "line_items_section",
         "render_documents", "balance_reconciliation", "lines_outside_period", "redelivery_audit",
@@ -41,3 +42,13 @@ def test_lines_are_dealt_out_by_block_after_the_last_join_by_statement(spark, da
     dealt = next(i for i, n in enumerate(nodes) if re.search(r"hashpartitioning\(statement_no#\d+, _(block|chunk)#", n))
     below = next(n for n in nodes[dealt:] if "SortMergeJoin" in n)
     assert "LeftSemi" in below and "[delivery_id#" in below
+
+
+def test_rows_of_files_get_their_delivery_without_regular_expressions(spark, tmp_path):
+    file = tmp_path / "12" / "lines.txt"
+    file.parent.mkdir()
+    names = ["statement_no", "line_no", "op_date", "amount", "balance_after", "counterparty", "description"]
+    file.write_bytes("".join("\t".join(row) + "\r\n" for row in (names, ["W1", "1", "", "", "", "", ""])).encode("UTF-16LE"))
+    rows = read_line_files(spark, [str(file)])
+    assert [(r.delivery_id, r.statement_no) for r in rows.collect()] == [(12, "W1")]
+    assert "regexp_" not in rows._jdf.queryExecution().analyzed().toString()
