@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from ledgerflow.functions.normalize import parse_date
 from ledgerflow.jobs import computed
+from ledgerflow.operators.facts import line_keys, line_verdicts
 from ledgerflow.sources.files import read_line_files
 
 JOBS = ["validate_batch", "quarantined_statements", "headers_view", "details_view", "line_items_section",
@@ -44,6 +46,11 @@ def test_lines_are_dealt_out_by_block_after_the_last_join_by_statement(spark, da
     assert "LeftSemi" in below and "[delivery_id#" in below
 
 
+def test_a_date_takes_one_regular_expression(spark):
+    days = spark.createDataFrame([("2023-01-02",)], "day string").select(parse_date("day").alias("parsed"))
+    assert days._jdf.queryExecution().analyzed().toString().count("regexp_") == 1
+
+
 def test_rows_of_files_get_their_delivery_without_regular_expressions(spark, tmp_path):
     file = tmp_path / "12" / "lines.txt"
     file.parent.mkdir()
@@ -52,3 +59,11 @@ def test_rows_of_files_get_their_delivery_without_regular_expressions(spark, tmp
     rows = read_line_files(spark, [str(file)])
     assert [(r.delivery_id, r.statement_no) for r in rows.collect()] == [(12, "W1")]
     assert "regexp_" not in rows._jdf.queryExecution().analyzed().toString()
+
+
+def test_lines_are_summed_up_before_they_meet_headers(spark):
+    lines = [(1, "W1", n, "2023-01-02", amount, "0", "", "") for n, amount in (("1", "2"), ("2", "-3"), ("2", "4"))]
+    raw = spark.createDataFrame(lines, "delivery_id long, statement_no string, line_no string, op_date string, "
+                                       "amount string, balance_after string, counterparty string, description string")
+    rows = line_verdicts(line_keys(raw)).collect()
+    assert [(r.l_rows, r.L1, r.debit_total, r.credit_total) for r in rows] == [(3, True, -3, 6)]
