@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.format import format_amount, format_date
-from ledgerflow.operators.sequence import ordered_prefix
+from ledgerflow.operators.sequence import dealt_out, ordered_prefix
 from ledgerflow.schemas import MONEY_SUM
 
 STMT = "statement_no"
@@ -168,7 +168,7 @@ def daily_balances(statements: DataFrame, lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("moved"))
     days = statements.select(STMT, F.explode(F.sequence("period_from", "period_to")).alias("day"),
                              F.lit(0).cast("bigint").alias("lines"), F.lit(0).cast(MONEY_SUM).alias("moved"))
-    by_day = days.unionByName(moved).groupBy(STMT, "day").agg(F.sum("lines").alias("lines"), F.sum("moved").alias("moved"))
+    by_day = dealt_out(days.unionByName(moved), STMT).groupBy(STMT, "day").agg(F.sum("lines").alias("lines"), F.sum("moved").alias("moved"))
     so_far = Window.partitionBy(STMT).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     heads = statements.select(STMT, "account_no", "currency", "opening_balance", "period_from", "period_to")
     return (by_day.withColumn("moved", F.sum("moved").over(so_far)).join(heads, STMT)

@@ -1,7 +1,7 @@
 """One failing and one passing case per rule, on small feeds built here."""
 
 from ledgerflow.operators import checks, dimensions, integrity, rules
-from ledgerflow.operators.verdicts import validate_batch, validate_headers
+from ledgerflow.operators.verdicts import RuleFlags, validate_batch, validate_headers
 from tests.builders import ACCOUNT, feed, header, line
 
 
@@ -135,3 +135,13 @@ def test_late_statements_and_counterparty_totals(spark):
     got = {(x["counterparty"], x["lines"], x["debit_total"], x["credit_total"])
            for x in reports.counterparty_totals(reports.reportable_lines(r.lines, r.enriched, "currency")).collect()}
     assert got == {("ABCD", 2, Decimal("-5.0000"), Decimal("100.0000")), (None, 1, Decimal("0"), Decimal("100.0000"))}
+
+
+def test_a_day_between_two_periods_of_a_statement_is_outside(spark):
+    """S1 and S2 are sent with two periods each; only S2 has a day between them."""
+    headers = [header(1, s, period_from=first, period_to=last) for s in ("S1", "S2")
+               for first, last in (("01.04.2024", "10.04.2024"), ("20.04.2024", "30.04.2024"))]
+    lines = [line(1, "S1", "1", "05.04.2024"), line(1, "S1", "2", "25.04.2024"), line(1, "S2", "1", "05.04.2024"),
+             line(1, "S2", "2", "15.04.2024"), line(1, "S2", "3", "25.04.2024")]
+    facts = RuleFlags(feed(spark, headers, lines)).facts
+    assert {r["statement_no"]: r["V10"] for r in facts.collect()} == {"S1": False, "S2": True}

@@ -85,3 +85,10 @@ def test_error_details_name_the_dates_at_fault(faulty):
                for r in logs.error_details(all_violations(faulty.feed, rule_flags=faulty), faulty).collect()}
     assert "'30.04.2024'" in details["V3", "WB1"] and "'01.04.2024'" in details["V3", "WB1"]
     assert "'2024-06-01'" in details["V10", "WB2"] and "'15.04.2024'" not in details["V10", "WB2"]
+
+
+def test_days_are_summed_after_they_are_dealt_out_by_statement(mill):
+    """Each day is a row of its own, so sums before the shuffle would only take memory."""
+    plan = reports.daily_balances(mill.enriched, mill.reportable)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("REPARTITION_BY_NUM", 1)
+    assert "HashAggregate(keys=[statement_no" in above and below.split("\n", 2)[1].strip(" :+-").startswith("Union")
