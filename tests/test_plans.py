@@ -8,7 +8,9 @@ import pytest
 from ledgerflow.functions.normalize import parse_date
 from ledgerflow.jobs import computed
 from ledgerflow.operators.facts import line_keys, line_verdicts
+from ledgerflow.operators.integrity import line_key_conflicts
 from ledgerflow.sources.files import read_line_files
+from tests.builders import LINE_DDL, line
 
 JOBS = ["validate_batch", "quarantined_statements", "headers_view", "details_view", "line_items_section",
         "render_documents", "balance_reconciliation", "lines_outside_period", "redelivery_audit",
@@ -67,3 +69,11 @@ def test_lines_are_summed_up_before_they_meet_headers(spark):
                                        "amount string, balance_after string, counterparty string, description string")
     rows = line_verdicts(line_keys(raw)).collect()
     assert [(r.l_rows, r.L1, r.debit_total, r.credit_total) for r in rows] == [(3, True, -3, 6)]
+
+
+@pytest.mark.parametrize("count", [line_keys, line_key_conflicts])
+def test_line_numbers_are_not_counted_where_lines_are_read(spark, count):
+    """Nearly all differ, so a count before the shuffle would hold whole input files in memory."""
+    rows = count(spark.createDataFrame([line(1, "W1"), line(1, "W1")], LINE_DDL))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange hashpartitioning"):]
